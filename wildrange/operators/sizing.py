@@ -1,0 +1,19 @@
+"""Broadcast only what is measured to be small.
+
+A broadcast hint on a side whose size grows with the data fails at scale, so
+the hint is applied after counting the side's rows up to a bound (the count
+stops reading once the bound is passed). Above the bound the side is left to
+the planner, which shuffles both sides; adaptive execution may still switch
+to a broadcast from runtime statistics.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
