@@ -10,4 +10,13 @@ Every operation is a DataFrame transformation; jobs in :mod:`wildrange.jobs`
 read the input tables from a folder and compose them.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside Spark tasks (Pandas UDFs, grouped
+# map functions) are shipped by value, so executors need not have the package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["jobs"]

@@ -173,19 +173,23 @@ def coverage_stats(values: DataFrame) -> DataFrame:
 
 
 def coverage_boxplot(values: DataFrame) -> DataFrame:
-    """Box-plot figures per (level, crop group): interpolated quartiles, whiskers at 1.5 IQR, outliers."""
+    """Box-plot figures per (level, crop group): interpolated quartiles, whiskers at 1.5 IQR, outliers.
+
+    The quartiles are window aggregates over the group, so the coverage values
+    are computed once; the second pass over them is a plain aggregation.
+    """
     key = ["region_level", "crop_group"]
-    q = values.groupBy(*key).agg(
-        F.count("*").alias("n"), F.percentile("range_covered", [0.25, 0.5, 0.75]).alias("_q")
-    )
-    q = q.select(*key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    cond = [values[k].eqNullSafe(q[k]) for k in key]
-    joined = values.join(F.broadcast(q), cond).select(
-        *[q[k] for k in key], "n", "q1", "median", "q3", values["range_covered"].alias("v")
-    )
+    w = Window.partitionBy(*key)
+    quart = F.percentile("range_covered", [0.25, 0.5, 0.75]).over(w)
+    v = values.select(*key, F.col("range_covered").alias("v"), quart.alias("_q"))
+    v = v.select(*key, "v", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    box = joined.groupBy(*key, "n", "q1", "median", "q3").agg(
+    box = v.groupBy(*key).agg(
+        F.count("*").alias("n"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
         F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("whisker_low"),
         F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("whisker_high"),
         F.count_if((F.col("v") < lo_fence) | (F.col("v") > hi_fence)).alias("n_outliers"),
