@@ -42,32 +42,44 @@ def in_border_ecoregions(matches: str = "matches"):
 
 
 def geocode_points(
-    points: DataFrame, regions: DataFrame, lon: str, lat: str, cell: float = DEFAULT_CELL
+    points: DataFrame,
+    regions: DataFrame,
+    lon: str,
+    lat: str,
+    cell: float = DEFAULT_CELL,
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows of ``points`` with ``province_matches`` and border-clipped ``ecoregion_matches`` arrays."""
-    located = locate(points, region_index(regions, cell=cell), lon, lat, cell)
+    """Rows of ``points`` with ``province_matches`` and border-clipped ``ecoregion_matches`` arrays.
+
+    ``index`` is a prebuilt :func:`region_index` of ``regions`` at ``cell``;
+    without it the index is built in the same plan.
+    """
+    idx = index if index is not None else region_index(regions, cell=cell)
+    located = locate(points, idx, lon, lat, cell)
     return located.withColumns(
         {"province_matches": layer_matches("matches", PROVINCE), "ecoregion_matches": in_border_ecoregions("matches")}
     ).drop("matches")
 
 
-def occurrence_geocode_rows(filtered: DataFrame, regions: DataFrame, extra=()) -> DataFrame:
+def occurrence_geocode_rows(
+    filtered: DataFrame, regions: DataFrame, extra=(), index: DataFrame | None = None
+) -> DataFrame:
     """One row per (occurrence, level, containing region), NULL region when a level has none.
 
     ``extra`` columns of the occurrence are carried along.
     """
     base = ["gbif_id", "species", "decimal_longitude", "decimal_latitude"]
     pts = filtered.select(*base, *[c for c in extra if c not in base])
-    g = geocode_points(pts, regions, "decimal_longitude", "decimal_latitude")
+    g = geocode_points(pts, regions, "decimal_longitude", "decimal_latitude", index=index)
     levels = F.concat(
         _level_rows(PROVINCE, F.col("province_matches"), False), _level_rows(ECOREGION, F.col("ecoregion_matches"), True)
     )
     return g.select("gbif_id", "species", *extra, F.inline(levels))
 
 
-def occurrence_geocode(filtered: DataFrame, regions: DataFrame) -> DataFrame:
+def occurrence_geocode(filtered: DataFrame, regions: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """``(gbif_id, species, region_level, region, eco_code)`` for filtered occurrences."""
-    return occurrence_geocode_rows(filtered, regions).select("gbif_id", "species", "region_level", "region", "eco_code")
+    return occurrence_geocode_rows(filtered, regions, index=index).select("gbif_id", "species", "region_level", "region", "eco_code")
 
 
 def point_region_join(compiled: DataFrame, regions: DataFrame) -> DataFrame:
@@ -95,13 +107,13 @@ ACCESSION_GEO_COLUMNS = (
 )
 
 
-def accession_geocode(compiled: DataFrame, regions: DataFrame) -> DataFrame:
+def accession_geocode(compiled: DataFrame, regions: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Accessions with province and ecoregion from their point; a province stated by the garden wins.
 
     One row per (accession, matched province or NULL, matched ecoregion or
     NULL); a point on a shared edge multiplies rows.
     """
-    g = geocode_points(compiled, regions, "longitude", "latitude")
+    g = geocode_points(compiled, regions, "longitude", "latitude", index=index)
     prov = F.transform("province_matches", lambda m: m["name"])
     prov = F.when(F.size(prov) > 0, prov).otherwise(F.array(F.lit(None).cast("string")))
     eco = F.transform("ecoregion_matches", lambda m: F.struct(m["name"].alias("eco_name"), m["eco_code"].alias("eco_code")))
