@@ -54,12 +54,14 @@ def predict_province(model: dict[str, DataFrame], targets: DataFrame, alpha: flo
         .distinct()
     )
     prior = broadcast_if_small(model["prior"], 1_000_000)
-    sizes = F.broadcast(model["sizes"])
+    sizes = model["sizes"]
+    # Model-wide counts enter as scalar subqueries, evaluated once.
+    n_all, n_gardens, n_species = (sizes.select(c).scalar() for c in ("n", "n_gardens", "n_species"))
     scored = (
         cands.join(prior, "province")
         .join(bg, ["garden", "province"], "left")
         .join(bs, ["species", "province"], "left")
-        .crossJoin(sizes)
+        .withColumns({"n": n_all, "n_gardens": n_gardens, "n_species": n_species})
     )
     a = F.lit(alpha)
     logp = (
@@ -76,11 +78,13 @@ def predict_province(model: dict[str, DataFrame], targets: DataFrame, alpha: flo
         "acc_id", F.col("province").alias("predicted_province"), (F.lit(1.0) / F.col("_z")).alias("confidence")
     )
     top = model["prior"].orderBy(F.desc("n_p"), F.asc("province")).limit(1)
-    fallback = targets.join(best.select("acc_id"), "acc_id", "left_anti").crossJoin(
-        F.broadcast(top.crossJoin(sizes).select("province", (F.col("n_p") / F.col("n")).alias("share")))
-    )
+    fallback = targets.join(best.select("acc_id"), "acc_id", "left_anti")
     return best.unionByName(
-        fallback.select("acc_id", F.col("province").alias("predicted_province"), F.col("share").alias("confidence"))
+        fallback.select(
+            "acc_id",
+            top.select("province").scalar().alias("predicted_province"),
+            (top.select("n_p").scalar() / n_all).alias("confidence"),
+        )
     )
 
 
@@ -106,12 +110,11 @@ def province_model_holdout(geocoded: DataFrame, fraction: float = 0.2, seed: int
     garden_mode = model["garden"].withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
         "garden", F.col("province").alias("baseline")
     )
-    overall = model["prior"].orderBy(F.desc("n_p"), F.asc("province")).limit(1).select(F.col("province").alias("_top"))
+    overall = model["prior"].orderBy(F.desc("n_p"), F.asc("province")).limit(1).select("province").scalar()
     scored = (
         test.join(pred, "acc_id", "left")
         .join(garden_mode, "garden", "left")
-        .crossJoin(F.broadcast(overall))
-        .withColumn("baseline", F.coalesce("baseline", "_top"))
+        .withColumn("baseline", F.coalesce("baseline", overall))
     )
     # An accession with several located provinces counts as right when any matches.
     per = scored.groupBy("acc_id").agg(

@@ -103,13 +103,11 @@ def heavy_hitter_taxa(current: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` taxon keys with most current records, ranked (ties by key), with their share."""
     keyed = current.where(F.col("taxon_key").isNotNull())
     counts = keyed.groupBy("taxon_key").agg(F.count("*").alias("n_records"))
-    total = keyed.agg(F.count("*").alias("_total"))
+    total = keyed.select(F.count("*")).scalar()
     # Global top-k: Spark plans orderBy+limit as a per-partition top-k merged once.
     top = counts.orderBy(F.desc("n_records"), F.asc("taxon_key")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_records"), F.asc("taxon_key"))))
-    return ranked.crossJoin(F.broadcast(total)).select(
-        F.col("rank").cast("int"), "taxon_key", "n_records", (F.col("n_records") / F.col("_total")).alias("share")
-    )
+    return ranked.select(F.col("rank").cast("int"), "taxon_key", "n_records", (F.col("n_records") / total).alias("share"))
 
 
 def occurrence_sample_per_species(current: DataFrame, k: int = 50, seed: int = 0) -> DataFrame:
