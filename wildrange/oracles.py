@@ -1,8 +1,23 @@
 """Reference SQL for analyses whose result plain SQL states, used to test the Spark jobs.
 
-Each constant is DuckDB SQL over views named after the input tables.
+Each constant is DuckDB SQL over views named after the input tables; it lives
+beside the DataFrame code of its analysis and is collected here by job name.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from wildrange.plans.accessions import ACCESSION_REPEAT_REPORT_SQL, GARDEN_NAME_AUDIT_SQL
+from wildrange.plans.checklists import CATEGORY_COUNTS_SQL, CHECKLIST_DIFF_SQL, CROP_TYPES_SQL, TAXON_KEY_SET_SQL
+from wildrange.plans.occurrences import HEAVY_HITTER_TAXA_SQL, OCCURRENCE_CURRENT_SQL, OCCURRENCE_FILTER_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "checklist_diff": CHECKLIST_DIFF_SQL,
+    "taxon_key_set": TAXON_KEY_SET_SQL,
+    "category_counts": CATEGORY_COUNTS_SQL,
+    "crop_types": CROP_TYPES_SQL,
+    "occurrence_current": OCCURRENCE_CURRENT_SQL,
+    "occurrence_filter": OCCURRENCE_FILTER_SQL,
+    "heavy_hitter_taxa": HEAVY_HITTER_TAXA_SQL,
+    "garden_name_audit": GARDEN_NAME_AUDIT_SQL,
+    "accession_repeat_report": ACCESSION_REPEAT_REPORT_SQL,
+}

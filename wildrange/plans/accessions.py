@@ -207,3 +207,27 @@ def taxon_name_reconcile(
     return missing.join(best, "name", "left").select(
         "name", "n_rows", F.col("b.match").alias("match"), F.col("b.distance").cast("int").alias("distance")
     )
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating the
+# same results; tests compare the DataFrame functions above with them.
+
+GARDEN_NAME_AUDIT_SQL = """
+SELECT garden, CAST(sum(a) AS BIGINT) AS n_accessions, CAST(sum(i) AS BIGINT) AS n_inventory, bool_or(l) AS listed
+FROM (
+    SELECT garden, 1 AS a, 0 AS i, false AS l FROM garden_accessions
+    UNION ALL
+    SELECT garden, 0, 1, false FROM garden_inventory
+    UNION ALL
+    SELECT garden, 0, 0, true FROM gardens
+)
+WHERE garden IS NOT NULL
+GROUP BY garden
+"""
+
+ACCESSION_REPEAT_REPORT_SQL = """
+SELECT min(acc_id) AS first_acc_id, garden, species, variant, count(*) AS n
+FROM garden_accessions
+GROUP BY garden, species, variant, latitude, longitude, country, province
+HAVING count(*) >= 2
+"""

@@ -83,3 +83,40 @@ def crop_types(checklist: DataFrame, accessions: DataFrame) -> DataFrame:
         accessions.select("crop", F.lit(0).alias("t"), F.lit(1).alias("a"))
     )
     return tagged.groupBy("crop").agg(F.sum("t").cast("bigint").alias("n_taxa"), F.sum("a").cast("bigint").alias("n_accessions"))
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating the
+# same results; tests compare the DataFrame functions above with them.
+
+CHECKLIST_DIFF_SQL = r"""
+SELECT b.row_id, regexp_replace(b.species, '[ \t\r\n]+$', '') AS species, b.crop
+FROM checklist_b AS b
+WHERE regexp_replace(b.species, '[ \t\r\n]+$', '') NOT IN (
+    SELECT regexp_replace(coalesce(CAST(genus AS VARCHAR), 'NA') || ' ' || coalesce(CAST(epithet AS VARCHAR), 'NA'),
+                          '[ \t\r\n]+$', '')
+    FROM checklist_a
+    WHERE NOT (genus IS NULL AND epithet IS NULL AND crop IS NULL)
+)
+"""
+
+TAXON_KEY_SET_SQL = """
+SELECT taxon_key, count(DISTINCT source_file) AS n_files, count(*) AS n_rows
+FROM taxon_keys
+WHERE taxon_key IS NOT NULL
+GROUP BY taxon_key
+"""
+
+CATEGORY_COUNTS_SQL = """
+SELECT crop_group, n, row_number() OVER (ORDER BY n DESC, crop_group ASC NULLS LAST) AS rank
+FROM (SELECT crop_group, count(*) AS n FROM taxa_checklist GROUP BY crop_group)
+"""
+
+CROP_TYPES_SQL = """
+SELECT crop, CAST(sum(t) AS BIGINT) AS n_taxa, CAST(sum(a) AS BIGINT) AS n_accessions
+FROM (
+    SELECT crop, 1 AS t, 0 AS a FROM taxa_checklist
+    UNION ALL
+    SELECT crop, 0 AS t, 1 AS a FROM garden_accessions
+)
+GROUP BY crop
+"""

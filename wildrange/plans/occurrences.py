@@ -140,3 +140,49 @@ def occurrence_count_quantiles(current: DataFrame, probs=QUANTILE_PROBS, accurac
         F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("values").alias("value"))),
         "n_taxa",
     ).select(F.col("p").cast("double"), F.col("value").cast("bigint"), "n_taxa")
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating the
+# same results; tests compare the DataFrame functions above with them.
+
+_CURRENT_CTE = """
+current AS (
+    SELECT * EXCLUDE (rn)
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY gbif_id ORDER BY modified_ts DESC, download_key DESC) AS rn
+        FROM occurrences
+    )
+    WHERE rn = 1
+)
+"""
+
+OCCURRENCE_CURRENT_SQL = f"""
+WITH {_CURRENT_CTE}
+SELECT gbif_id, download_key, taxon_key, scientific_name, species, basis_of_record, country_code,
+       has_coordinate, has_geospatial_issue, decimal_longitude, decimal_latitude, locality, event_ts, modified_ts
+FROM current
+"""
+
+OCCURRENCE_FILTER_SQL = f"""
+WITH {_CURRENT_CTE}
+SELECT gbif_id, taxon_key, species, basis_of_record, decimal_longitude, decimal_latitude, event_ts, modified_ts
+FROM current
+WHERE taxon_key IS NOT NULL
+  AND basis_of_record IN ('PRESERVED_SPECIMEN', 'HUMAN_OBSERVATION', 'OBSERVATION', 'MACHINE_OBSERVATION')
+  AND country_code = 'CA'
+  AND has_coordinate
+  AND decimal_longitude IS NOT NULL
+  AND decimal_latitude IS NOT NULL
+  AND NOT has_geospatial_issue
+  AND taxon_key IN (SELECT taxon_key FROM taxon_keys WHERE taxon_key IS NOT NULL)
+"""
+
+HEAVY_HITTER_TAXA_SQL = f"""
+WITH {_CURRENT_CTE},
+counts AS (SELECT taxon_key, count(*) AS n_records FROM current WHERE taxon_key IS NOT NULL GROUP BY taxon_key)
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, taxon_key) AS INTEGER) AS rank,
+       taxon_key, n_records, n_records / (SELECT sum(n_records) FROM counts) AS share
+FROM counts
+ORDER BY n_records DESC, taxon_key
+LIMIT 20
+"""
