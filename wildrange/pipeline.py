@@ -44,9 +44,14 @@ class GapBuild:
     def filtered(self) -> DataFrame:
         return occurrences.occurrence_filter(self.current, self.key_set)
 
+    @cached_property
+    def index(self) -> DataFrame:
+        """One grid index of the region layers, shared by every geocoding step of the build."""
+        return geocode.region_index(self.regions)
+
     @cached_property
     def geocoded(self) -> DataFrame:
-        return geocode.occurrence_geocode(self.filtered, self.regions)
+        return geocode.occurrence_geocode(self.filtered, self.regions, self.index)
 
     @cached_property
     def native(self) -> DataFrame:
@@ -58,7 +63,7 @@ class GapBuild:
 
     @cached_property
     def accessions_geo(self) -> DataFrame:
-        return geocode.accession_geocode(self.compiled, self.regions)
+        return geocode.accession_geocode(self.compiled, self.regions, self.index)
 
     @cached_property
     def gap_province(self) -> DataFrame:

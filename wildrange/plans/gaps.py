@@ -11,8 +11,11 @@ accessions. Group and crop come from the checklist only.
 The range side is unique on (species, region), so the full outer join is
 written as a left join from the accessions plus the range rows that no
 accession matched. Unlike a full outer join, both halves can use a broadcast
-of the range side or, above the broadcast bound, a shuffle join whose skewed
-partitions adaptive execution can split.
+of the range side or a shuffle join whose skewed partitions adaptive
+execution can split. The range is derived from the whole occurrence build, so
+its size is not probed in advance (that would run the build twice): adaptive
+execution measures it after its shuffle and switches to a broadcast only
+when it is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -20,11 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildrange.operators.sizing import broadcast_if_small
 from wildrange.plans.accessions import checklist_species
 
-MAX_BROADCAST_PAIRS = 5_000_000
-
 PROVINCE_COLUMNS = (
     "species",
     "province",
@@ -69,7 +69,7 @@ def gap_table(native: DataFrame, accessions: DataFrame, checklist: DataFrame, le
         F.col("region").alias("_r_region"),
         F.col("region").isNotNull().alias("_r_in_range"),
     )
-    rng_side = broadcast_if_small(rng, MAX_BROADCAST_PAIRS)
+    rng_side = rng
     acc = accessions
     cond = (acc["species"] == rng_side["_r_species"]) & acc[region].eqNullSafe(rng_side["_r_region"])
     matched = acc.join(rng_side, cond, "left").withColumn("in_range", F.coalesce("_r_in_range", F.lit(False)))

@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wildrange.operators.sizing import broadcast_if_small
 
 # ---------------------------------------------------------------------------
 # Province of unlocated accessions: naive Bayes on garden and species.
@@ -53,7 +52,8 @@ def predict_province(model: dict[str, DataFrame], targets: DataFrame, alpha: flo
         .unionByName(targets.join(bs.select("species", "province"), "species").select("acc_id", "garden", "species", "province"))
         .distinct()
     )
-    prior = broadcast_if_small(model["prior"], 1_000_000)
+    # One row per province seen; adaptive execution broadcasts it when measured small.
+    prior = model["prior"]
     sizes = model["sizes"]
     # Model-wide counts enter as scalar subqueries, evaluated once.
     n_all, n_gardens, n_species = (sizes.select(c).scalar() for c in ("n", "n_gardens", "n_species"))
