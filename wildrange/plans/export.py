@@ -25,7 +25,7 @@ def csv_value(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         text = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     elif isinstance(dtype, T.BooleanType):
-        text = F.when(c, F.lit("TRUE")).otherwise(F.lit("FALSE"))
+        text = F.when(c, F.lit("TRUE")).when(~c, F.lit("FALSE"))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit("NA"))
