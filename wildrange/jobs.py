@@ -425,6 +425,11 @@ def accession_province_predict(spark: SparkSession, root: str) -> DataFrame:
     return models.accession_province_predict(GapBuild(spark, root).accessions_geo)
 
 
+def province_model_holdout(spark: SparkSession, root: str, fraction: float = 0.2, seed: int = 7) -> DataFrame:
+    """Held-out accuracy of the province model against each garden's most common province."""
+    return models.province_model_holdout(GapBuild(spark, root).accessions_geo, fraction, seed)
+
+
 def native_status_model(spark: SparkSession, root: str) -> DataFrame:
     """Native or stray label per (taxon, ecoregion) pair from occurrence density."""
     b = GapBuild(spark, root)
