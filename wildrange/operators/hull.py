@@ -2,8 +2,13 @@
 
 The hull of a union is the hull of the hulls of its parts, so hulls are
 built per map partition (a running hull per key over the partition's Arrow
-batches), then per (key, salt), then per key. Each stage passes on only hull
-vertices, so the final group of even a very large key is a few hundred rows.
+batches), then again after a shuffle on (key, salt), then per key. Each
+stage passes on only hull vertices, so the last stage of even a very large
+key sees at most ``SALTS`` small hulls.
+
+Every stage is a ``mapInPandas`` over hash-partitioned data that reduces all
+keys of a partition in one call; a grouped Pandas function would pay one
+call per (key, salt) group, which dominates when keys are many and small.
 """
 
 from __future__ import annotations
@@ -16,30 +21,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SALTS = 256
+SALTS = 32
+
+
+def _cross(o, a, b) -> float:
+    return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+
+def _chain(points: list) -> list:
+    out: list = []
+    for p in points:
+        while len(out) >= 2 and _cross(out[-2], out[-1], p) <= 0:
+            out.pop()
+        out.append(p)
+    return out
 
 
 def hull_vertices(xy: np.ndarray) -> np.ndarray:
     """Vertices of the convex hull of the points (Andrew's monotone chain), collinear points dropped."""
-    pts = np.unique(xy, axis=0)
+    pts = np.unique(np.asarray(xy, dtype=float).reshape(-1, 2), axis=0)
     if len(pts) <= 2:
         return pts
-
-    def half(seq):
-        out: list[np.ndarray] = []
-        for p in seq:
-            while len(out) >= 2:
-                o, a = out[-2], out[-1]
-                if (a[0] - o[0]) * (p[1] - o[1]) - (a[1] - o[1]) * (p[0] - o[0]) <= 0:
-                    out.pop()
-                else:
-                    break
-            out.append(p)
-        return out
-
-    lower = half(pts)
-    upper = half(pts[::-1])
-    return np.array(lower[:-1] + upper[:-1])
+    seq = list(map(tuple, pts.tolist()))
+    lower = _chain(seq)
+    upper = _chain(seq[::-1])
+    return np.array(lower[:-1] + upper[:-1], dtype=float).reshape(-1, 2)
 
 
 def polygon_area_xy(v: np.ndarray) -> float:
@@ -50,20 +56,22 @@ def polygon_area_xy(v: np.ndarray) -> float:
     return float(abs(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1))) / 2)
 
 
-def _vertices_schema(key_type: T.DataType) -> T.StructType:
-    return T.StructType(
-        [T.StructField("key", key_type), T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]
-    )
-
-
-def _partition_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hulls_by_key(batches: Iterator[pd.DataFrame]) -> dict:
+    """Running hull per key over a partition's batches."""
     hulls: dict = {}
     for pdf in batches:
-        for key, g in pdf.groupby("key", sort=False):
+        if pdf.empty:
+            continue
+        for key, g in pdf.groupby("key", sort=False, dropna=False):
             pts = g[["x", "y"]].to_numpy(dtype=float)
             if key in hulls:
                 pts = np.vstack([hulls[key], pts])
             hulls[key] = hull_vertices(pts)
+    return hulls
+
+
+def _partition_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hulls = _hulls_by_key(batches)
     if hulls:
         keys, xs, ys = [], [], []
         for key, v in hulls.items():
@@ -73,25 +81,27 @@ def _partition_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": keys, "x": xs, "y": ys})
 
 
-def _group_hull(pdf: pd.DataFrame) -> pd.DataFrame:
-    v = hull_vertices(pdf[["x", "y"]].to_numpy(dtype=float))
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]] * len(v), "x": v[:, 0], "y": v[:, 1]})
-
-
-def _group_area(pdf: pd.DataFrame) -> pd.DataFrame:
-    v = hull_vertices(pdf[["x", "y"]].to_numpy(dtype=float))
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "hull_area": [polygon_area_xy(v)]})
+def _partition_areas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hulls = _hulls_by_key(batches)
+    if hulls:
+        yield pd.DataFrame({"key": list(hulls), "hull_area": [polygon_area_xy(v) for v in hulls.values()]})
 
 
 def hull_area(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
-    """``(key, hull_area)``: planar area of the convex hull of each key's points (0 below a triangle)."""
+    """``(key, hull_area)``: planar area of the convex hull of each key's points (0 below a triangle).
+
+    Keys whose points are all NULL get no row.
+    """
     key_type = points.schema[key].dataType
-    schema = _vertices_schema(key_type)
+    schema = T.StructType(
+        [T.StructField("key", key_type), T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]
+    )
+    area_schema = T.StructType([T.StructField("key", key_type), T.StructField("hull_area", T.DoubleType())])
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(key).alias("key"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
     per_partition = pts.mapInPandas(_partition_hulls, schema)
-    salted = per_partition.withColumn("_salt", F.pmod(F.xxhash64("x", "y"), F.lit(SALTS)))
-    per_salt = salted.groupBy("key", "_salt").applyInPandas(lambda pdf: _group_hull(pdf.drop(columns="_salt")), schema)
-    area_schema = T.StructType([T.StructField("key", key_type), T.StructField("hull_area", T.DoubleType())])
-    return per_salt.groupBy("key").applyInPandas(_group_area, area_schema).withColumnRenamed("key", key)
+    # A hot key's partial hulls spread over SALTS tasks before they meet.
+    salt = F.pmod(F.xxhash64("x", "y"), F.lit(SALTS))
+    per_salt = per_partition.repartition("key", salt).mapInPandas(_partition_hulls, schema)
+    return per_salt.repartition("key").mapInPandas(_partition_areas, area_schema).withColumnRenamed("key", key)
