@@ -402,7 +402,7 @@ def range_connectivity(spark: SparkSession, root: str) -> DataFrame:
 def collection_priority(spark: SparkSession, root: str) -> DataFrame:
     """Uncovered native regions per taxon ranked by occurrence support."""
     b = GapBuild(spark, root)
-    return priority.collection_priority(richness.gap_rows(b.gap_province, b.gap_ecoregion), b.geocoded)
+    return priority.collection_priority(richness.gap_rows(b.gap_province, b.gap_ecoregion), b.pair_counts)
 
 
 def range_change_by_decade(spark: SparkSession, root: str) -> DataFrame:

@@ -1,18 +1,26 @@
 """The shared gap-analysis build, assembled lazily from one input folder.
 
-Each property is a lazy DataFrame; nothing runs until a job acts on it. A job
-that uses several properties gets one plan in which Spark can reuse
-exchanges between the branches.
+Each property is built on first use. Most stay lazy DataFrames; the stages
+that several branches of one job read (the region index, the occurrence
+counts per native pair, the geocoded accessions) are written once under the
+session's checkpoint folder and read back. Branches of one plan prune and
+filter a shared input differently, so Spark cannot reuse their exchanges;
+without the written stage every branch would rescan and re-geocode the
+occurrences. Each written stage is bounded by the region layers, the
+checklist times the regions, or the accession files, never by the
+occurrence count.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wildrange.plans import accessions as acc
 from wildrange.plans import checklists, coverage, gaps, geocode, occurrences, ranges
+from wildrange.sinks import written
 from wildrange.sources.tables import Tables
 
 
@@ -23,6 +31,11 @@ class GapBuild:
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
+        self.run_id = uuid.uuid4().hex
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage read by several branches once and return it read back."""
+        return written(self.spark, df, f"build/{name}", self.run_id)
 
     @property
     def checklist(self) -> DataFrame:
@@ -47,15 +60,21 @@ class GapBuild:
     @cached_property
     def index(self) -> DataFrame:
         """One grid index of the region layers, shared by every geocoding step of the build."""
-        return geocode.region_index(self.regions)
+        return self._stage(geocode.region_index(self.regions), "region_index")
 
     @cached_property
     def geocoded(self) -> DataFrame:
         return geocode.occurrence_geocode(self.filtered, self.regions, self.index)
 
+    @cached_property
+    def pair_counts(self) -> DataFrame:
+        """Occurrence rows per (species, region_level, region), NULL region included."""
+        return self._stage(ranges.native_pair_counts(self.geocoded), "pair_counts")
+
     @cached_property
     def native(self) -> DataFrame:
-        return ranges.native_range(self.geocoded, self.checklist)
+        pairs = self.pair_counts.select("species", "region_level", "region")
+        return ranges.range_from_pairs(pairs, self.checklist)
 
     @cached_property
     def compiled(self) -> DataFrame:
@@ -63,7 +82,7 @@ class GapBuild:
 
     @cached_property
     def accessions_geo(self) -> DataFrame:
-        return geocode.accession_geocode(self.compiled, self.regions, self.index)
+        return self._stage(geocode.accession_geocode(self.compiled, self.regions, self.index), "accessions_geo")
 
     @cached_property
     def gap_province(self) -> DataFrame:

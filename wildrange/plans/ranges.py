@@ -17,6 +17,19 @@ def native_pairs(geocoded: DataFrame) -> DataFrame:
     return geocoded.where(F.col("species").isNotNull()).select("species", "region_level", "region").distinct()
 
 
+def native_pair_counts(geocoded: DataFrame) -> DataFrame:
+    """``(species, region_level, region, n_occurrences)`` of geocoded rows, NULL region included.
+
+    Partial counts combine map-side, so a taxon holding a large share of the
+    records shuffles one row per region per partition.
+    """
+    return (
+        geocoded.where(F.col("species").isNotNull())
+        .groupBy("species", "region_level", "region")
+        .agg(F.count("*").alias("n_occurrences"))
+    )
+
+
 def native_range(geocoded: DataFrame, checklist: DataFrame) -> DataFrame:
     """Checklist taxa with their native pairs; a taxon without a pair at a level keeps one NULL-region row."""
     return range_from_pairs(native_pairs(geocoded), checklist)
