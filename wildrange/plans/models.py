@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wildrange.sinks import written
 
 # ---------------------------------------------------------------------------
 # Province of unlocated accessions: naive Bayes on garden and species.
@@ -149,13 +150,16 @@ def native_status_model(located: DataFrame, seed: int = 11) -> DataFrame:
 
     Returns ``species, region, n_occurrences, n_cells, n_years, share,
     native_score, is_native``; ``native_score`` in [0, 1] is the relative
-    closeness to the native centre.
+    closeness to the native centre. The pair table (one row per native pair,
+    bounded by taxa times ecoregions) is written under the shared checkpoint
+    folder first, so the scaler and every k-means pass read it instead of
+    re-running the geocoding.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    dens = pair_density(located)
+    dens = written(located.sparkSession, pair_density(located), "native_status_pairs")
     feats = dens.select(
         "*",
         F.log1p("n_occurrences").alias("f_occ"),
