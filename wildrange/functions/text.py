@@ -72,7 +72,8 @@ def split_name(raw: Column | str, pattern: str = NAME_SPLIT_PATTERN) -> tuple[Co
     part after it untouched, or '' when nothing matches.
     """
     cleaned = F.replace(_col(raw), F.lit("["), F.lit("("))
-    parts = F.split(cleaned, pattern, 2)
+    # DOTALL, so a dot also matches line breaks: every dot matches any character.
+    parts = F.split(cleaned, "(?s)" + pattern, 2)
     species = rtrim_ws(F.get(parts, 0))
     variant = F.coalesce(F.get(parts, 1), F.lit(""))
     return species, variant

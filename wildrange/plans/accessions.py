@@ -231,3 +231,78 @@ FROM garden_accessions
 GROUP BY garden, species, variant, latitude, longitude, country, province
 HAVING count(*) >= 2
 """
+
+_BLANK = r"'^[ \t\r\n]*$'"
+_DOT_DECIMAL_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$'"
+
+
+def _blank_to_null_sql(c: str) -> str:
+    return f"CASE WHEN NOT regexp_matches({c}, {_BLANK}) THEN {c} END"
+
+
+def _coordinate_sql(c: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({c}), {_DOT_DECIMAL_SQL}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+ACCESSION_COMPILE_SQL = f"""
+SELECT acc_id, source_file, file_row, {_blank_to_null_sql("garden")} AS garden, crop, species,
+       {_blank_to_null_sql("variant")} AS variant,
+       {_coordinate_sql("latitude")} AS latitude, {_coordinate_sql("longitude")} AS longitude,
+       {_blank_to_null_sql("country")} AS country, {_blank_to_null_sql("province")} AS province,
+       {_blank_to_null_sql("iucn_red_list")} AS iucn_red_list
+FROM garden_accessions
+"""
+
+# Inventory names split once at the first separator match; (?s) lets every dot match any character.
+_INVENTORY_SPLIT_CTE = r"""
+cleaned AS (
+    SELECT inv_id, garden, replace(raw_name, '[', '(') AS n FROM garden_inventory
+), split AS (
+    SELECT inv_id, garden,
+           regexp_replace(
+               CASE WHEN regexp_matches(n, '(?s) var. | cv.| subsp.|''|\(')
+                    THEN regexp_extract(n, '(?s)^(.*?)(?: var. | cv.| subsp.|''|\()', 1) ELSE n END,
+               '[ \t\r\n]+$', '') AS species,
+           CASE WHEN regexp_matches(n, '(?s) var. | cv.| subsp.|''|\(')
+                THEN regexp_extract(n, '(?s)^.*?(?: var. | cv.| subsp.|''|\()(.*)$', 1) ELSE '' END AS variant
+    FROM cleaned
+), matched AS (
+    SELECT s.inv_id, s.garden, s.species, s.variant, c.crop_group, c.crop
+    FROM split AS s JOIN taxa_checklist AS c ON s.species = c.species
+)
+"""
+
+ACCESSION_MATCH_SQL = f"""
+WITH {_INVENTORY_SPLIT_CTE}
+SELECT inv_id, garden, species, variant, crop_group, crop FROM matched
+"""
+
+INVENTORY_INTAKE_TREND_SQL = f"""
+WITH {_INVENTORY_SPLIT_CTE}
+SELECT i.garden, CAST(year(i.received_ts) AS INTEGER) AS year, count(*) AS n_accessions,
+       count(DISTINCT m.species) AS n_species, CAST(sum(i.quantity) AS BIGINT) AS quantity
+FROM matched AS m JOIN garden_inventory AS i ON m.inv_id = i.inv_id
+GROUP BY 1, 2
+"""
+
+# Brute force over every (name, checklist name) pair: fine for a test, not for a cluster.
+TAXON_NAME_RECONCILE_SQL = rf"""
+WITH {_INVENTORY_SPLIT_CTE}, names AS (
+    SELECT regexp_replace(species, '[ \t\r\n]+$', '') AS name FROM garden_accessions
+    UNION ALL
+    SELECT species AS name FROM split
+), counted AS (
+    SELECT name, count(*) AS n_rows FROM names WHERE name IS NOT NULL GROUP BY name
+), missing AS (
+    SELECT * FROM counted WHERE name NOT IN (SELECT species FROM taxa_checklist)
+), scored AS (
+    SELECT m.name, m.n_rows, c.species AS match, levenshtein(lower(m.name), lower(c.species)) AS distance,
+           row_number() OVER (PARTITION BY m.name
+                              ORDER BY levenshtein(lower(m.name), lower(c.species)), c.species) AS rn
+    FROM missing AS m CROSS JOIN (SELECT DISTINCT species FROM taxa_checklist) AS c
+)
+SELECT name, n_rows,
+       CASE WHEN distance <= 2 THEN match END AS match,
+       CAST(CASE WHEN distance <= 2 THEN distance END AS INTEGER) AS distance
+FROM scored WHERE rn = 1
+"""

@@ -120,3 +120,20 @@ FROM (
 )
 GROUP BY crop
 """
+
+CHECKLIST_MERGE_SQL = r"""
+WITH a AS (
+    SELECT regexp_replace(coalesce(CAST(genus AS VARCHAR), 'NA') || ' ' || coalesce(CAST(epithet AS VARCHAR), 'NA'),
+                          '[ \t\r\n]+$', '') AS name_a,
+           crop AS crop_a, row_id AS row_a
+    FROM checklist_a
+    WHERE NOT (genus IS NULL AND epithet IS NULL AND crop IS NULL)
+), b AS (
+    SELECT regexp_replace(species, '[ \t\r\n]+$', '') AS name_b, crop AS crop_b,
+           genepool, graftstock, trait, ontology, breeding_type, row_id AS row_b
+    FROM checklist_b
+)
+SELECT coalesce(name_a, name_b) AS species, crop_a, crop_b, genepool, graftstock, trait, ontology, breeding_type,
+       row_a, row_b
+FROM a FULL OUTER JOIN b ON a.name_a = b.name_b
+"""

@@ -186,3 +186,15 @@ FROM counts
 ORDER BY n_records DESC, taxon_key
 LIMIT 20
 """
+
+LATE_OCCURRENCE_REPORT_SQL = f"""
+WITH {_CURRENT_CTE}
+SELECT CAST(date_trunc('month', modified_ts) AS DATE) AS load_month,
+       count(*) AS n_records,
+       count(*) FILTER (WHERE event_ts IS NOT NULL
+                          AND epoch_us(modified_ts) - epoch_us(event_ts) > 365 * 86400000000) AS n_late,
+       count(*) FILTER (WHERE event_ts IS NULL) AS n_no_event,
+       CAST(max(floor((epoch_us(modified_ts) - epoch_us(event_ts)) / 86400000000.0)) AS BIGINT) AS max_lag_days
+FROM current
+GROUP BY 1
+"""
