@@ -15,6 +15,8 @@ from wildrange.oracles import ORACLE_SQL
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from wildrange.plans.accessions import (
     ACCESSION_COMPILE_SQL,
     ACCESSION_MATCH_SQL,
+    ACCESSION_QUARANTINE_SQL,
     ACCESSION_REPEAT_REPORT_SQL,
     GARDEN_NAME_AUDIT_SQL,
     INVENTORY_INTAKE_TREND_SQL,
@@ -26,6 +27,7 @@ from wildrange.plans.occurrences import (
     LATE_OCCURRENCE_REPORT_SQL,
     OCCURRENCE_CURRENT_SQL,
     OCCURRENCE_FILTER_SQL,
+    OCCURRENCE_QUARANTINE_SQL,
 )
 
 ORACLE_SQL: dict[str, str] = {
@@ -44,4 +46,6 @@ ORACLE_SQL: dict[str, str] = {
     "accession_match": ACCESSION_MATCH_SQL,
     "inventory_intake_trend": INVENTORY_INTAKE_TREND_SQL,
     "taxon_name_reconcile": TAXON_NAME_RECONCILE_SQL,
+    "occurrence_quarantine": OCCURRENCE_QUARANTINE_SQL,
+    "accession_quarantine": ACCESSION_QUARANTINE_SQL,
 }

@@ -306,3 +306,30 @@ SELECT name, n_rows,
        CAST(CASE WHEN distance <= 2 THEN distance END AS INTEGER) AS distance
 FROM scored WHERE rn = 1
 """
+
+
+def _parsed_sql(c: str) -> str:
+    return f"(regexp_matches(trim({c}), {_DOT_DECIMAL_SQL}) AND TRY_CAST(trim({c}) AS DOUBLE) IS NOT NULL)"
+
+
+def _bad_text_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND trim({c}) <> '' AND trim({c}) <> 'NA' AND NOT regexp_matches(trim({c}), {_DOT_DECIMAL_SQL}))"
+
+
+ACCESSION_QUARANTINE_SQL = f"""
+SELECT acc_id, source_file, file_row, reasons
+FROM (
+    SELECT acc_id, source_file, file_row, list_filter([
+        CASE WHEN garden IS NULL OR regexp_matches(garden, {_BLANK}) THEN 'blank_garden' END,
+        CASE WHEN species IS NULL OR regexp_matches(species, {_BLANK}) THEN 'blank_species' END,
+        CASE WHEN {_bad_text_sql("latitude")} OR {_bad_text_sql("longitude")} THEN 'bad_coordinate_text' END,
+        CASE WHEN coalesce({_parsed_sql("latitude")}, false) <> coalesce({_parsed_sql("longitude")}, false)
+             THEN 'half_coordinates' END,
+        CASE WHEN {_coordinate_sql("latitude")} NOT BETWEEN -90 AND 90
+               OR {_coordinate_sql("longitude")} NOT BETWEEN -180 AND 180 THEN 'out_of_range' END,
+        CASE WHEN species NOT IN (SELECT species FROM taxa_checklist) OR species IS NULL THEN 'off_checklist' END
+    ], lambda r: r IS NOT NULL) AS reasons
+    FROM garden_accessions
+)
+WHERE len(reasons) > 0
+"""

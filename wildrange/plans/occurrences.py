@@ -198,3 +198,22 @@ SELECT CAST(date_trunc('month', modified_ts) AS DATE) AS load_month,
 FROM current
 GROUP BY 1
 """
+
+OCCURRENCE_QUARANTINE_SQL = r"""
+SELECT gbif_id, modified_ts, reasons
+FROM (
+    SELECT gbif_id, modified_ts, list_filter([
+        CASE WHEN taxon_key IS NULL THEN 'null_taxon_key' END,
+        CASE WHEN species IS NULL OR regexp_matches(species, '^[ \t\r\n]*$') THEN 'null_species' END,
+        CASE WHEN has_coordinate AND (decimal_longitude IS NULL OR decimal_latitude IS NULL
+                                      OR decimal_longitude < -180 OR decimal_longitude > 180
+                                      OR decimal_latitude < -90 OR decimal_latitude > 90
+                                      OR (decimal_longitude = 0 AND decimal_latitude = 0))
+             THEN 'bad_coordinates' END,
+        CASE WHEN event_ts IS NULL THEN 'missing_event_ts' END,
+        CASE WHEN event_ts > modified_ts THEN 'event_after_load' END
+    ], lambda r: r IS NOT NULL) AS reasons
+    FROM occurrences
+)
+WHERE len(reasons) > 0
+"""
