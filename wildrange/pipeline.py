@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wildrange.plans import accessions as acc
 from wildrange.plans import checklists, coverage, gaps, geocode, occurrences, ranges
-from wildrange.sinks import written
+from wildrange.sinks import files_fingerprint, written, written_once
 from wildrange.sources.tables import Tables
 
 
@@ -59,8 +59,14 @@ class GapBuild:
 
     @cached_property
     def index(self) -> DataFrame:
-        """One grid index of the region layers, shared by every geocoding step of the build."""
-        return self._stage(geocode.region_index(self.regions), "region_index")
+        """One grid index of the region layers, shared by every geocoding step of the build.
+
+        The index depends on the region layers only, so it is written once per
+        version of the region files (keyed by their paths, sizes and change
+        times) and reused by every later build over the same layers.
+        """
+        key = f"cell{geocode.DEFAULT_CELL}-{files_fingerprint(self.spark, self.regions)}"
+        return written_once(self.spark, lambda: geocode.region_index(self.regions), "region_index", key)
 
     @cached_property
     def geocoded(self) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wildrange.session import work_dir
@@ -21,3 +25,43 @@ def written(spark: SparkSession, df: DataFrame, job: str, run_id: str | None = N
     path = work_dir(spark, job, run_id)
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a completed Parquet write (its ``_SUCCESS`` marker) is at ``path``."""
+    fs, _ = _fs(spark, path)
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+def files_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """Digest of the files a file-based DataFrame reads: path, length and modification time of each."""
+    parts = []
+    for f in sorted(df.inputFiles()):
+        fs, hpath = _fs(spark, f)
+        status = fs.getFileStatus(hpath)
+        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
+
+def written_once(spark: SparkSession, build: Callable[[], DataFrame], job: str, key: str) -> DataFrame:
+    """A table that depends only on what ``key`` names, written on first use and read back afterwards.
+
+    The first run writes into a hidden staging folder and renames it into
+    place, so concurrent runs never read a half-written table; a run that
+    loses the race removes its own staging folder and reads the winner's.
+    """
+    path = work_dir(spark, job, key)
+    if not path_exists(spark, path):
+        stage = work_dir(spark, job, f"_staging-{uuid.uuid4().hex}")
+        write_table(build(), stage)
+        fs, src = _fs(spark, stage)
+        _, dst = _fs(spark, path)
+        if fs.exists(dst) or not fs.rename(src, dst):
+            fs.delete(src, True)
+    return spark.read.parquet(path)
