@@ -44,6 +44,7 @@ def test_hull_areas_match_brute_force(spark):
     # Odd keys: one point, repeated points, collinear points, NULL coordinates.
     rows += [("one", 1.0, 1.0), ("dup", 2.0, 2.0), ("dup", 2.0, 2.0), ("dup", 2.0, 2.0)]
     rows += [("line", float(i), 2.0 * i) for i in range(6)]
+    rows += [(None, 0.0, 0.0), (None, 3.0, 0.0), (None, 0.0, 3.0), (None, 1.0, 1.0)]
     rows += [("nulls", None, 1.0), ("nulls", 0.0, 0.0), ("nulls", 1.0, 0.0), ("nulls", 0.0, 1.0), ("nulls", 1.0, None)]
     for key, x, y in rows:
         if x is not None and y is not None:
@@ -55,3 +56,4 @@ def test_hull_areas_match_brute_force(spark):
         assert got[key] == pytest.approx(_brute_area(pts), abs=1e-9), key
     assert got["one"] == 0.0 and got["dup"] == 0.0 and got["line"] == 0.0
     assert got["nulls"] == pytest.approx(0.5)
+    assert got[None] == pytest.approx(4.5)

@@ -1,6 +1,8 @@
 """Convex hull area per key, reduced in stages so no key's points meet in one task.
 
-The hull of a union is the hull of the hulls of its parts, so hulls are
+Points strictly inside the quadrilateral of a key's extreme points are
+dropped first with built-in expressions. The hull of a union is the hull of
+the hulls of its parts, so hulls are
 built per map partition (a running hull per key over the partition's Arrow
 batches), then again after a shuffle on (key, salt), then per key. Each
 stage passes on only hull vertices, so the last stage of even a very large
@@ -87,6 +89,30 @@ def _partition_areas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": list(hulls), "hull_area": [polygon_area_xy(v) for v in hulls.values()]})
 
 
+def _drop_inner_points(pts: DataFrame) -> DataFrame:
+    """Drop points strictly inside the quadrilateral of each key's extreme points (Akl-Toussaint).
+
+    The leftmost, lowest, rightmost and highest points of a key are points of
+    the set, so anything strictly inside their quadrilateral is strictly
+    inside the hull and cannot be a vertex. The test runs on the JVM; only
+    the points near the hull reach Python. A degenerate quadrilateral has a
+    zero cross product on some side, so it drops nothing. The extremes have
+    one row per key; adaptive execution broadcasts them when they are small.
+    """
+    p = F.struct("x", "y")
+    ext = pts.groupBy("key").agg(
+        F.min_by(p, "x").alias("_l"), F.min_by(p, "y").alias("_b"), F.max_by(p, "x").alias("_r"), F.max_by(p, "y").alias("_t")
+    )
+
+    def left_of(a: str, b: str):
+        ax, ay, bx, by = F.col(f"{a}.x"), F.col(f"{a}.y"), F.col(f"{b}.x"), F.col(f"{b}.y")
+        return (bx - ax) * (F.col("y") - ay) - (by - ay) * (F.col("x") - ax) > 0
+
+    inner = left_of("_l", "_b") & left_of("_b", "_r") & left_of("_r", "_t") & left_of("_t", "_l")
+    ext = ext.withColumnRenamed("key", "_k")
+    return pts.join(ext, pts["key"].eqNullSafe(ext["_k"])).where(~inner).select("key", "x", "y")
+
+
 def hull_area(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
     """``(key, hull_area)``: planar area of the convex hull of each key's points (0 below a triangle).
 
@@ -100,7 +126,7 @@ def hull_area(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(key).alias("key"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
-    per_partition = pts.mapInPandas(_partition_hulls, schema)
+    per_partition = _drop_inner_points(pts).mapInPandas(_partition_hulls, schema)
     # A hot key's partial hulls spread over SALTS tasks before they meet.
     salt = F.pmod(F.xxhash64("x", "y"), F.lit(SALTS))
     per_salt = per_partition.repartition("key", salt).mapInPandas(_partition_hulls, schema)
