@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import random
 
+import pytest
+
 from wildrange.operators.spatial import build_index, locate
 
 SCHEMA = "feature_id long, layer string, name string, eco_code string, geometry string"
@@ -57,12 +59,27 @@ def test_fixed_points(spark):
     assert got == {1: ["P"], 2: [], 3: [], 4: [], 5: ["P", "R"]}
 
 
-def test_random_points_match_ray_casting(spark):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_random_points_match_ray_casting(spark, shuffled):
     rng = random.Random(7)
     pts = [(i, round(rng.uniform(-1, 15), 3), round(rng.uniform(-1, 5), 3)) for i in range(3000)]
     pts += [(5000 + i, float(x), float(y)) for i, (x, y) in enumerate([(4, 1), (12, 1.5), (0, 0), (14, 4), (1, 1.5)])]
     df = spark.createDataFrame(pts, "id long, lon double, lat double")
-    got = {r["id"]: sorted(m["name"] for m in r["matches"]) for r in locate(df, build_index(_features(spark)), "lon", "lat").collect()}
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        if shuffled:
+            # An index over the bound is joined by shuffling the points on their cell.
+            for k in keys:
+                spark.conf.set(k, "-1")
+        out = locate(df, build_index(_features(spark)), "lon", "lat", max_index_rows=0 if shuffled else 250_000)
+        got = {r["id"]: sorted(m["name"] for m in r["matches"]) for r in out.collect()}
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     geoms = {"P": P, "R": R, "C": C}
     for i, x, y in pts:
         want = sorted(name for name, g in geoms.items() if _inside(g, x, y))

@@ -110,12 +110,15 @@ def locate(
     lat: str,
     cell: float = DEFAULT_CELL,
     out: str = "matches",
-    max_index_rows: int = 2_000_000,
+    max_index_rows: int = 250_000,
 ) -> DataFrame:
     """Add ``out``: the distinct features ``(layer, feature_id, name, eco_code)`` containing each point.
 
     Every input row is kept exactly once; a point with a NULL coordinate or in
-    no feature gets an empty array.
+    no feature gets an empty array. An index row holds two or three candidate
+    features with their names and cut edges, a few hundred bytes in memory,
+    so the default bound keeps a broadcast index near 100 MB; a larger index
+    is joined by shuffling the points on their cell.
     """
     px, py = F.col(lon), F.col(lat)
     keyed = points.withColumns({"_cx": F.floor(px / cell), "_cy": F.floor(py / cell)})
