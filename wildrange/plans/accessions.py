@@ -16,8 +16,9 @@ from wildrange.functions.text import (
 )
 from wildrange.operators.sizing import broadcast_if_small
 
-# Checklists up to this many taxa are broadcast to the accession and inventory scans.
-MAX_BROADCAST_TAXA = 2_000_000
+# Checklists up to this many taxa are broadcast to the accession and inventory scans
+# (name, group and crop: under about 100 bytes a row, so under about 100 MB in memory).
+MAX_BROADCAST_TAXA = 1_000_000
 
 ACCESSION_COLUMNS = (
     "acc_id",
