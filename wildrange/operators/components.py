@@ -54,7 +54,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         return edges.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0)
     roots = steps.pop()
     while steps:
-        later = roots.withColumnsRenamed({"node": "root", "root": "last"})
+        later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
         roots = steps.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
     return roots
 
