@@ -47,6 +47,15 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
+    def word(self, text: str) -> bytes:
+        """Ids of text without a space. Plain letters, also before one mark, need no normalising or cutting."""
+        if text.isascii():
+            if text.isalpha():
+                return self.piece(text.lower())
+            if text[:-1].isalpha() and text.isprintable():
+                return self.piece(text[:-1].lower()) + self.piece(text[-1])
+        return b"".join([self.piece(p) for p, _ in self.cut(self.normal(text))])
+
     def piece(self, text: str) -> bytes:
         ids = self.pieces.get(text)
         if ids is None:
@@ -60,7 +69,7 @@ class WordTokenizer:
             known.clear()
             self.pieces.clear()
         for word in set(words).difference(known):
-            known[word] = b"".join([self.piece(p) for p, _ in self.cut(self.normal(word))])
+            known[word] = self.word(word)
         return b"".join([known[word] for word in words])
 
 
