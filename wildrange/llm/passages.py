@@ -83,6 +83,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = written(docs.sparkSession, known.mapInPandas(cut, f"doc_id {kind}, digest long, word int, first_char int, end_char int"), "passages")
     first = found.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")).where("kept_in < last").drop("last")
+    # Written, so that both sides of the join are shuffled for it alone and Spark can split the units of a very common passage.
+    first = written(docs.sparkSession, first, "passages-first")
     copies = found.join(first, "digest").where("doc_id > kept_in").drop("digest").dropDuplicates(["doc_id", "word"])
     order = Window.partitionBy("doc_id").orderBy("word")
     gap = F.col("word") - F.lag("word").over(order) > SPAN
