@@ -45,7 +45,9 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "bins") ->
     def borrowed(value: Column, i: Column) -> Column:
         tries = [F.get("full", i.bitwiseXOR(F.lit(m))) for m in STEPS[:TRIES]]
         rest = F.filter(F.transform(F.array(*map(F.lit, STEPS)), lambda m: F.get("full", i.bitwiseXOR(m))), lambda v: v.isNotNull())
-        return F.coalesce(value, *tries, F.get(rest, F.lit(0))).bitwiseAND(F.lit((1 << VALUE_BITS) - 1)).cast("short")
+        # Hashed with the bin, so that two short texts whose one value agrees in its low bits by chance do so in one bin, not in all.
+        found = F.xxhash64(F.coalesce(value, *tries, F.get(rest, F.lit(0))), i)
+        return found.bitwiseAND(F.lit((1 << VALUE_BITS) - 1)).cast("short")
 
     def shingle(i: Column) -> Column:
         return F.xxhash64(*[F.get("words", i + j) for j in range(SHINGLE_WORDS)])
