@@ -158,7 +158,7 @@ class ToxicityModel:
         size = np.linalg.norm(weights, axis=1)
         label = rows["label"].to_numpy()
         full = np.flatnonzero(size > 0)
-        full = full[np.argsort(weights[full].argmax(axis=1), kind="stable")]
+        full = full[np.argsort(weights[full].argmax(axis=1), kind="stable")] if len(full) else full
         index = ExampleIndex(weights[full] / size[full, None], label[full], rows["key"].to_numpy()[full])
         empty = label[size == 0]
         model = cls(known, rarity, index, float((empty.sum() + 0.5) / (len(empty) + 10)))
