@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from wildrange.operators.components import connected_components
+from wildrange.operators.components import component_roots, connected_components
 from wildrange.operators.greedy import greedy_cover
 from wildrange.operators.minhash import minhash_similar_pairs
 from wildrange.operators.setjoin import jaccard_join, overlap_join
@@ -104,3 +104,17 @@ def test_greedy_cover_order_and_ties(spark):
     rows = greedy_cover(df, "garden", ["item"]).orderBy("step").collect()
     assert [(r["garden"], r["new_pairs"], r["cumulative_pairs"]) for r in rows] == [("g1", 3, 3), ("g3", 2, 5)]
     assert rows[-1]["cumulative_share"] == pytest.approx(1.0)
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1500).selectExpr("id as a", "id + 1 as b")
+    roots = component_roots(edges)
+    assert roots.count() == 1501 and roots.select("root").distinct().count() == 1
+
+
+def test_minhash_bands_follow_the_threshold(spark):
+    # Sets that share 30 of 70 to 130 elements: similarities from 0.23 to 0.43.
+    sets = {i: set(range(30)) | {1000 * i + j for j in range(20 + i)} for i in range(1, 30)}
+    got = {tuple(sorted((int(r["a"]), int(r["b"])))) for r in minhash_similar_pairs(_members(spark, sets), 0.2).collect()}
+    near = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.3}
+    assert len(near - got) <= 0.02 * len(near)

@@ -69,10 +69,10 @@ def test_random_points_match_ray_casting(spark, shuffled):
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
         if shuffled:
-            # An index over the bound is joined by shuffling the points on their cell.
+            # An index over the broadcast threshold is joined by shuffling the points on their cell.
             for k in keys:
                 spark.conf.set(k, "-1")
-        out = locate(df, build_index(_features(spark)), "lon", "lat", max_index_rows=0 if shuffled else 250_000)
+        out = locate(df, build_index(_features(spark)), "lon", "lat")
         got = {r["id"]: sorted(m["name"] for m in r["matches"]) for r in out.collect()}
     finally:
         for k, v in saved.items():

@@ -8,11 +8,14 @@ write it under the session's checkpoint folder and return it read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildrange.pipeline import GapBuild
 from wildrange.plans import accessions as acc
+from wildrange.plans import attrition, holdings
 from wildrange.plans import checklists, coverage, gaps, geocode, models, occurrences, priority, regions, richness, spread
 from wildrange.sinks import written
 from wildrange.sources.tables import Tables
@@ -52,12 +55,8 @@ def crop_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def occurrence_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every record, written as the current-occurrence table (upsert by gbif_id)."""
-    from wildrange.streaming.upsert import OccurrenceStore
-
-    store = OccurrenceStore.create(spark)
-    store.apply(Tables(spark, root).occurrences)
-    return store.read()
+    """Current version of every occurrence record."""
+    return occurrences.occurrence_current(Tables(spark, root).occurrences)
 
 
 def occurrence_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -408,7 +407,7 @@ def collection_priority(spark: SparkSession, root: str) -> DataFrame:
 def range_change_by_decade(spark: SparkSession, root: str) -> DataFrame:
     """Native provinces per taxon per decade of observation."""
     b = GapBuild(spark, root)
-    located = geocode.occurrence_geocode_rows(b.filtered, b.regions, extra=("event_ts",))
+    located = geocode.occurrence_geocode_rows(b.filtered, b.regions, extra=("event_ts",), index=b.index)
     return priority.range_change_by_decade(located, b.checklist)
 
 
@@ -434,6 +433,39 @@ def native_status_model(spark: SparkSession, root: str) -> DataFrame:
     """Native or stray label per (taxon, ecoregion) pair from occurrence density."""
     b = GapBuild(spark, root)
     located = geocode.occurrence_geocode_rows(
-        b.filtered, b.regions, extra=("event_ts", "decimal_longitude", "decimal_latitude")
+        b.filtered, b.regions, extra=("event_ts", "decimal_longitude", "decimal_latitude"), index=b.index
     )
     return models.native_status_model(located)
+
+
+def accession_province_holdout_by_garden(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the province model for each garden."""
+    return models.province_holdout_by_garden(GapBuild(spark, root).accessions_geo)
+
+
+# ---- changes and holdings -------------------------------------------------------
+
+
+def gap_table_changes(
+    spark: SparkSession,
+    root: str,
+    from_ts: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+    to_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Gap rows that a refresh at ``to_ts`` adds to or removes from one at ``from_ts``, written as a table."""
+    tables = Tables(spark, root)
+    builds = [GapBuild(spark, root, tables.delivered_before(moment)) for moment in (from_ts, to_ts)]
+    before, after = (gaps.gap_rows(b.gap_province, b.gap_ecoregion) for b in builds)
+    return written(spark, gaps.gap_changes(before, after), "gap_table_changes")
+
+
+def garden_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Which garden holds which wild relative, over accession files and inventories."""
+    t = Tables(spark, root)
+    return holdings.garden_holdings(t.garden_accessions, t.garden_inventory, t.gardens, t.taxa_checklist)
+
+
+def occurrence_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """At which check each checklist taxon loses its occurrence records."""
+    b = GapBuild(spark, root)
+    return attrition.occurrence_attrition(b.current, b.key_set, b.geocoded, b.checklist)

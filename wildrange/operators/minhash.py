@@ -8,9 +8,9 @@ aggregation whose partial step runs map-side. Bands of ``rows`` positions
 are hashed into buckets, and sets sharing a bucket become candidates, so
 pairs that are far below the threshold are never formed.
 
-With 512 hashes the estimate's standard deviation is at most 0.022; with
-bands of 4 rows a pair of index 0.6 becomes a candidate with probability
-above 0.999.
+With 512 hashes the estimate's standard deviation is at most 0.022. Bands are as
+long as they can be while a pair at the threshold still becomes a candidate
+with a probability of at least 0.999.
 """
 
 from __future__ import annotations
@@ -33,9 +33,17 @@ def signatures(members: DataFrame, n_hashes: int = 512, seed: int = 17) -> DataF
     )
 
 
-def minhash_similar_pairs(members: DataFrame, threshold: float, n_hashes: int = 512, rows: int = 4) -> DataFrame:
+def band_rows(threshold: float, n_hashes: int, missed: float = 0.001) -> int:
+    """Most positions in a band with which a pair at ``threshold`` is missed with probability ``missed`` at most."""
+    rows = 1
+    while rows < 16 and (1 - threshold ** (rows + 1)) ** (n_hashes // (rows + 1)) <= missed:
+        rows += 1
+    return rows
+
+
+def minhash_similar_pairs(members: DataFrame, threshold: float, n_hashes: int = 512) -> DataFrame:
     """Pairs ``a < b`` whose estimated Jaccard index is at least ``threshold``; returns ``a, b, jaccard``."""
-    sig = signatures(members, n_hashes)
+    sig, rows = signatures(members, n_hashes), band_rows(threshold, n_hashes)
     bands = n_hashes // rows
     banded = sig.select(
         "set_id",

@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildrange.functions.geometry import EDGE, crossings, parse_geojson, point_in_edges, ring_edges
-from wildrange.operators.sizing import broadcast_if_small
 
 DEFAULT_CELL = 0.5
 FEATURE_KEY = ["layer", "feature_id", "name", "eco_code"]
@@ -110,19 +109,16 @@ def locate(
     lat: str,
     cell: float = DEFAULT_CELL,
     out: str = "matches",
-    max_index_rows: int = 250_000,
 ) -> DataFrame:
     """Add ``out``: the distinct features ``(layer, feature_id, name, eco_code)`` containing each point.
 
     Every input row is kept exactly once; a point with a NULL coordinate or in
-    no feature gets an empty array. An index row holds two or three candidate
-    features with their names and cut edges, a few hundred bytes in memory,
-    so the default bound keeps a broadcast index near 100 MB; a larger index
-    is joined by shuffling the points on their cell.
+    no feature gets an empty array. Spark broadcasts an index that it measures to
+    be small, and joins a larger one by shuffling the points on their cell.
     """
     px, py = F.col(lon), F.col(lat)
     keyed = points.withColumns({"_cx": F.floor(px / cell), "_cy": F.floor(py / cell)})
-    idx = broadcast_if_small(index.withColumnsRenamed({"cx": "_cx", "cy": "_cy"}), max_index_rows)
+    idx = index.withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
     joined = keyed.join(idx, ["_cx", "_cy"], "left")
     hits = F.filter("cands", lambda c: c["full"] | point_in_edges(c["edges"], px, py))
     found = F.array_distinct(F.transform(hits, lambda c: F.struct(*[c[k].alias(k) for k in FEATURE_KEY])))

@@ -27,10 +27,10 @@ from wildrange.sources.tables import Tables
 class GapBuild:
     """Occurrences to native ranges to gap tables to coverage, over the tables in ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: Tables | None = None):
         self.spark = spark
         self.root = root
-        self.tables = Tables(spark, root)
+        self.tables = tables or Tables(spark, root)
         self.run_id = uuid.uuid4().hex
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:

@@ -14,11 +14,6 @@ from wildrange.functions.text import (
     rtrim_ws,
     split_name,
 )
-from wildrange.operators.sizing import broadcast_if_small
-
-# Checklists up to this many taxa are broadcast to the accession and inventory scans
-# (name, group and crop: under about 100 bytes a row, so under about 100 MB in memory).
-MAX_BROADCAST_TAXA = 1_000_000
 
 ACCESSION_COLUMNS = (
     "acc_id",
@@ -48,7 +43,7 @@ def accession_compile(garden_accessions: DataFrame) -> DataFrame:
 
 def checklist_species(checklist: DataFrame) -> DataFrame:
     """``(species, crop_group, crop)`` of the checklist, broadcast when measured small."""
-    return broadcast_if_small(checklist.select("species", "crop_group", "crop"), MAX_BROADCAST_TAXA)
+    return checklist.select("species", "crop_group", "crop")
 
 
 def inventory_names(garden_inventory: DataFrame, pattern: str = NAME_SPLIT_PATTERN) -> DataFrame:
@@ -66,9 +61,7 @@ def accession_match(garden_inventory: DataFrame, checklist: DataFrame, pattern:
 
 def accession_reasons(garden_accessions: DataFrame, checklist: DataFrame) -> DataFrame:
     """Raw accession rows with the array of validation checks each fails."""
-    names = broadcast_if_small(
-        checklist.select("species").distinct().withColumn("_listed", F.lit(True)), MAX_BROADCAST_TAXA
-    )
+    names = checklist.select("species").distinct().withColumn("_listed", F.lit(True))
     lat, lon = parse_coordinate("latitude"), parse_coordinate("longitude")
     checks = [
         ("blank_garden", is_blank("garden")),

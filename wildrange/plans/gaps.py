@@ -107,6 +107,28 @@ def gap_table_ecoregion(native: DataFrame, accessions: DataFrame, checklist: Dat
     return gap_table(native, accessions.drop("geo_province"), checklist, "ecoregion")
 
 
+def gap_rows(province: DataFrame, ecoregion: DataFrame) -> DataFrame:
+    """Both gap tables as one, tagged by level, with the region in one column."""
+    parts = [
+        gap.select(
+            F.lit(level).alias("region_level"), "species", F.col(region).alias("region"), "crop_group", "crop", "in_range", "acc_id", "garden", "country"
+        )
+        for level, region, gap in (("province", "province", province), ("ecoregion", "eco_name", ecoregion))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def gap_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that ``before`` and ``after`` hold a different number of times, NULLs being equal.
+
+    ``change`` is 'added' where ``after`` has more, and ``n_rows`` the difference.
+    """
+    both = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
+    moved = both.groupBy(*after.columns).agg(F.sum("n").alias("n")).where("n <> 0")
+    change = F.when(F.col("n") > 0, "added").otherwise("removed").alias("change")
+    return moved.select(change, *after.columns, F.abs("n").cast("bigint").alias("n_rows"))
+
+
 def domestic(gap: DataFrame, country: str | None = "Canada") -> DataFrame:
     """Rows of the given country or with no country; all rows when ``country`` is None.
 

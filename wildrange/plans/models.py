@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,6 +126,26 @@ def province_model_holdout(geocoded: DataFrame, fraction: float = 0.2, seed: int
     return per.agg(F.avg("hit").alias("accuracy"), F.avg("base_hit").alias("baseline_accuracy"), F.count("*").alias("n_test"))
 
 
+def province_holdout_by_garden(geocoded: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
+    """Per garden: held-out accuracy of the province model, every located accession held out once.
+
+    ``top_share`` is the largest share of the garden's accessions in one province.
+    """
+    labels = province_labels(geocoded).withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "acc_id"), F.lit(folds)))
+    parts = []
+    for fold in range(folds):
+        model = fit_province_model(labels.where(F.col("fold") != fold).drop("fold"))
+        parts.append(predict_province(model, labels.where(F.col("fold") == fold).select("acc_id", "garden", "species").distinct()))
+    found = reduce(DataFrame.unionByName, parts).select("acc_id", "predicted_province")
+    right = F.max((F.col("predicted_province") == F.col("province")).cast("int"))
+    per = labels.join(found, "acc_id", "left").groupBy("acc_id", "garden").agg(F.coalesce(right, F.lit(0)).alias("right"))
+    scores = per.groupBy("garden").agg(F.count("*").alias("n_heldout"), F.sum("right").cast("bigint").alias("n_correct"))
+    top = labels.groupBy("garden", "province").agg(F.count_distinct("acc_id").alias("n")).groupBy(F.col("garden").alias("of")).agg(F.max("n").alias("top"))
+    return scores.join(top, F.col("garden").eqNullSafe(F.col("of"))).select(
+        "garden", "n_heldout", "n_correct", (F.col("n_correct") / F.col("n_heldout")).alias("accuracy"), (F.col("top") / F.col("n_heldout")).alias("top_share")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Native status of (taxon, ecoregion) pairs from occurrence density.
 # ---------------------------------------------------------------------------

@@ -6,15 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildrange.functions.text import is_blank
-from wildrange.operators.sizing import broadcast_if_small
 
 # Record bases accepted as evidence of a wild population.
 ACCEPTED_BASES = ("PRESERVED_SPECIMEN", "HUMAN_OBSERVATION", "OBSERVATION", "MACHINE_OBSERVATION")
 
-# Largest key set broadcast to the occurrence scan; larger sets are shuffled.
-MAX_BROADCAST_KEYS = 5_000_000
-
-
 
 def version_order() -> tuple[Column, Column]:
     """Sort order putting the current version of a record first."""
@@ -39,7 +34,7 @@ def occurrence_current(occurrences: DataFrame) -> DataFrame:
 
 def occurrence_filter(current: DataFrame, key_set: DataFrame) -> DataFrame:
     """Occurrences of wanted taxa with accepted basis, country CA, coordinates and no geospatial issue."""
-    keys = broadcast_if_small(key_set.select("taxon_key"), MAX_BROADCAST_KEYS)
+    keys = key_set.select("taxon_key")
     kept = current.where(
         F.col("taxon_key").isNotNull()
         & F.col("basis_of_record").isin(*ACCEPTED_BASES)

@@ -70,9 +70,25 @@ def region_similarity_approx(native: DataFrame, threshold: float = 0.5) -> DataF
 
 
 def species_cooccurrence(native: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Pairs of species sharing at least ``min_shared`` native provinces."""
+    """Pairs of species sharing at least ``min_shared`` native provinces.
+
+    Many species have the same provinces, so the distinct province sets are
+    compared first, and the similar ones then expanded to their species.
+    """
     members = _level_sets(native, "province", "species", "region")
-    pairs = overlap_join(members, min_shared)
+    sets = members.groupBy("set_id").agg(F.sort_array(F.collect_set("elem")).alias("provinces"))
+    sets = sets.where(F.size("provinces") >= min_shared).withColumn("key", F.to_json("provinces"))
+    distinct = sets.select("key", "provinces").distinct()
+    shared = overlap_join(distinct.select(F.col("key").alias("set_id"), F.explode("provinces").alias("elem")), min_shared)
+    both = shared.unionByName(shared.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
+    both = both.unionByName(distinct.select(F.col("key").alias("a"), F.col("key").alias("b"), F.size("provinces").cast("long").alias("shared")))
+    names = sets.select("key", "set_id")
+    pairs = (
+        both.join(names.withColumnsRenamed({"key": "a", "set_id": "species_a"}), "a")
+        .join(names.withColumnsRenamed({"key": "b", "set_id": "species_b"}), "b")
+        .where("species_a < species_b")
+        .select(F.col("species_a").alias("a"), F.col("species_b").alias("b"), "shared")
+    )
     groups = native.select("species", "crop_group").distinct()
     ga = groups.withColumnsRenamed({"species": "a", "crop_group": "ga"})
     gb = groups.withColumnsRenamed({"species": "b", "crop_group": "gb"})

@@ -2,8 +2,8 @@
 
 Jobs that must write (upserts, quarantine tables, streaming state) put their
 files under the cluster's checkpoint folder, read from ``spark.checkpoint.dir``.
-A session without one (a laptop, a test) can get a fresh local folder from
-:func:`local_session`.
+:func:`local_session` starts a session on one machine and gives it a local folder
+if no configuration names one; on a cluster the setting must name shared storage.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import os
 import tempfile
 import uuid
 
+import pyspark
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -32,20 +34,29 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wildr
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
+    if SparkSession.getActiveSession() is None and not SparkConf().get(CHECKPOINT_KEY) and not _in_defaults_file(CHECKPOINT_KEY):
+        builder = builder.config(CHECKPOINT_KEY, tempfile.mkdtemp(prefix="wildrange-ckpt-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
     return spark
 
 
+def _in_defaults_file(key: str) -> bool:
+    """Whether ``spark-defaults.conf``, which Spark reads as it starts, sets ``key``."""
+    home = os.environ.get("SPARK_HOME") or os.path.dirname(pyspark.__file__)
+    path = os.path.join(os.environ.get("SPARK_CONF_DIR") or os.path.join(home, "conf"), "spark-defaults.conf")
+    if not os.path.exists(path):
+        return False
+    with open(path) as lines:
+        return any(line.replace("=", " ").split()[:1] == [key] for line in lines)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if none is set."""
+    """The session's checkpoint folder; an error that names the setting if there is none."""
     current = checkpoint_dir(spark)
-    if current:
-        return current
-    folder = tempfile.mkdtemp(prefix="wildrange-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    return checkpoint_dir(spark)
+    if not current:
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share before the session starts")
+    return current
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

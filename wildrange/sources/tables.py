@@ -7,9 +7,11 @@ because every job selects and filters declaratively after this read.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "taxa_checklist",
@@ -21,6 +23,7 @@ TABLES = (
     "garden_accessions",
     "gardens",
     "region_features",
+    "deliveries",
 )
 
 OCCURRENCE_COLUMNS = (
@@ -59,6 +62,18 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def delivered_before(self, moment: dt.datetime | None) -> Tables:
+        """The tables as they were at ``moment``: without records and accession files delivered at or after it.
+
+        Files that the ``deliveries`` log does not list always count as delivered.
+        """
+        then = Tables(self.spark, self.root)
+        if moment is not None:
+            late = self.deliveries.where(F.col("delivered_ts") >= F.lit(moment))
+            for name, key in (("occurrences", "download_key"), ("garden_accessions", "source_file")):
+                then._cache[name] = getattr(self, name).join(late.select(F.col("delivery").alias(key)), key, "left_anti")
+        return then
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
