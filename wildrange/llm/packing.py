@@ -16,8 +16,9 @@ length then turn that into a rank among all pieces, without sorting them.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,18 @@ END_ID = 1
 KEPT_WORDS = 400_000
 
 
+class Known(dict):
+    """Ids by text, worked out by ``make`` when first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self[text] = self.make(text)
+        return ids
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit bytes, with each distinct word tokenised once.
 
@@ -44,33 +57,26 @@ class WordTokenizer:
 
         found = Tokenizer.from_file(path)
         self.normal, self.cut, self.model = found.normalizer.normalize_str, found.pre_tokenizer.pre_tokenize_str, found.model.tokenize
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = Known(self.word), Known(self.piece)
 
     def word(self, text: str) -> bytes:
         """Ids of text without a space. Plain letters, also before one mark, need no normalising or cutting."""
         if text.isascii():
             if text.isalpha():
-                return self.piece(text.lower())
+                return self.pieces[text.lower()]
             if text[:-1].isalpha() and text.isprintable():
-                return self.piece(text[:-1].lower()) + self.piece(text[-1])
-        return b"".join([self.piece(p) for p, _ in self.cut(self.normal(text))])
+                return self.pieces[text[:-1].lower()] + self.pieces[text[-1]]
+        return b"".join([self.pieces[p] for p, _ in self.cut(self.normal(text))])
 
     def piece(self, text: str) -> bytes:
-        ids = self.pieces.get(text)
-        if ids is None:
-            ids = self.pieces[text] = np.array([t.id for t in self.model(text)], "<u4").tobytes()
-        return ids
+        ids = [t.id for t in self.model(text)]
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.words
-        if len(known) > KEPT_WORDS:
-            known.clear()
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
             self.pieces.clear()
-        for word in set(words).difference(known):
-            known[word] = self.word(word)
-        return b"".join([known[word] for word in words])
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -145,7 +151,8 @@ def packed(pieces: DataFrame, length: int = 2048) -> DataFrame:
     """
     counts = pieces.groupBy("length", "task").count()
     before = F.coalesce(F.sum("count").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    earlier = counts.select("length", "task", before.alias("earlier"))
+    # Written, so that the join deals pieces by length and task and not by length, of which one holds most of the ids.
+    earlier = written(pieces.sparkSession, counts.select("length", "task", before.alias("earlier")), "packing-ranks")
     total = {r["length"]: r["many"] for r in counts.groupBy("length").agg(F.sum("count").alias("many")).collect()}
 
     slots, used, sequence = [], dict.fromkeys(total, 0), 0
@@ -168,7 +175,8 @@ def packed(pieces: DataFrame, length: int = 2048) -> DataFrame:
             out[at] = np.column_stack([own[slot, 2] + ranks - own[slot, 1], own[slot, 3]])
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    ranked = pieces.join(earlier, ["length", "task"])
+    # The table of ranks grows with the number of tasks, so it is never broadcast.
+    ranked = pieces.join(earlier.hint("merge"), ["length", "task"])
     return ranked.withColumn("place", place("length", F.col("earlier") + F.col("nth"))).select(*(c for c in pieces.columns if c not in ("task", "nth")), "place.*")
 
 

@@ -19,12 +19,12 @@ BATCH_CHARS = 1 << 20
 @lru_cache(maxsize=1)
 def letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By code point: whether it is a letter, whether it is a letter or digit, and its lower case."""
-    chars = [chr(i) for i in range(0x110000)]
-    letter = np.fromiter(map(str.isalpha, chars), bool, len(chars))
-    word = np.fromiter(map(str.isalnum, chars), bool, len(chars))
-    lower = np.arange(len(chars), dtype=np.uint32)
+    many = 0x110000
+    letter = np.fromiter((chr(i).isalpha() for i in range(many)), bool, many)
+    word = np.fromiter((chr(i).isalnum() for i in range(many)), bool, many)
+    lower = np.arange(many, dtype=np.uint32)
     for i in np.flatnonzero(letter):
-        if len(low := chars[i].lower()) == 1:
+        if len(low := chr(i).lower()) == 1:
             lower[i] = ord(low)
     return letter, word, lower
 
