@@ -30,7 +30,7 @@ from wildrange.sinks import written
 from wildrange.sources.tables import read_table
 
 END_ID = 1
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 
 
 class Known(dict):
