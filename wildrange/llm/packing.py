@@ -18,7 +18,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -30,19 +32,21 @@ from wildrange.sinks import written
 from wildrange.sources.tables import read_table
 
 END_ID = 1
-KEPT_WORDS = 250_000
+# A word whose pieces are known costs little to look up again, so more pieces than words are kept.
+KEPT_WORDS = 100_000
+KEPT_PIECES = 300_000
 
 
 class Known(dict):
-    """Ids by text, worked out by ``make`` when first asked for."""
+    """Values by key, worked out by ``make`` when first asked for."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable):
         super().__init__()
         self.make = make
 
-    def __missing__(self, text: str) -> bytes:
-        ids = self[text] = self.make(text)
-        return ids
+    def __missing__(self, key: str | int) -> str | bytes:
+        value = self[key] = self.make(key)
+        return value
 
 
 class WordTokenizer:
@@ -57,17 +61,22 @@ class WordTokenizer:
 
         found = Tokenizer.from_file(path)
         self.normal, self.cut, self.model = found.normalizer.normalize_str, found.pre_tokenizer.pre_tokenize_str, found.model.tokenize
-        self.words, self.pieces = Known(self.word), Known(self.piece)
+        self.words, self.pieces, self.letters = Known(self.word), Known(self.piece), Known(self.letter)
 
     def word(self, text: str) -> bytes:
-        """Ids of text without a space. Plain letters, also before one mark, need no normalising or cutting."""
-        if text.isascii():
-            if text.isalpha():
-                return self.pieces[text.lower()]
-            if text[:-1].isalpha() and text.isprintable():
-                return self.pieces[text[:-1].lower()] + self.pieces[text[-1]]
+        """Ids of text without a space. Letters, also before punctuation, are looked up without cutting."""
+        letters = text.rstrip(punctuation)
+        if letters.isalpha() and (letters.isascii() or is_normalized("NFC", letters)):
+            plain = letters.lower() if letters.isascii() else letters.translate(self.letters)
+            if " " not in plain:
+                return self.pieces[plain] + (self.pieces[text[len(letters) :]] if len(letters) < len(text) else b"")
         return b"".join([self.pieces[p] for p, _ in self.cut(self.normal(text))])
 
+    def letter(self, code: int) -> str:
+        """A letter as the model reads it inside a word, or a space if the word would be cut at it."""
+        found = self.cut("a" + self.normal(chr(code)))
+        return found[0][0][1:] if len(found) == 1 else " "
+
     def piece(self, text: str) -> bytes:
         ids = [t.id for t in self.model(text)]
         return pack(f"<{len(ids)}I", *ids)
@@ -75,6 +84,7 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
+        if len(self.pieces) > KEPT_PIECES:
             self.pieces.clear()
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
