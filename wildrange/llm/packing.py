@@ -24,6 +24,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ END_ID = 1
 # A word whose pieces are known costs little to look up again, so more pieces than words are kept.
 KEPT_WORDS = 100_000
 KEPT_PIECES = 300_000
+BATCH_BYTES = 1 << 22
 
 
 class Known(dict):
@@ -109,23 +111,29 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFra
         task. An id that ends the document follows its text, so empty ones have one piece.
     """
 
-    def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task, seen = word_tokenizer(tokenizer).encode, TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
         end = np.array([END_ID], "<u4").tobytes()
-        for rows in parts:
-            for first in range(0, len(rows), 1000):
-                out = []
-                for doc, text in zip(rows["doc_id"].iloc[first : first + 1000], rows["text"].iloc[first : first + 1000], strict=True):
-                    ids = (encode(text) if isinstance(text, str) else b"") + end
-                    many = len(ids) // 4
-                    for start in range(0, many, length):
-                        size = min(length, many - start)
-                        out.append((doc, start, size, many, ids[start * 4 : (start + size) * 4], task, seen[size]))
-                        seen[size] += 1
-                yield pd.DataFrame(out, columns=["doc_id", "start", "length", "doc_tokens", "ids", "task", "nth"])
+        for rows in batches:
+            fields = [("doc_id", rows["doc_id"].type), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64())]
+            schema = pa.schema([*fields, ("ids", pa.binary()), ("task", pa.int32()), ("nth", pa.int64())])
+            out, held = [], 0
+            for doc, text in zip(rows["doc_id"], rows["text"], strict=True):
+                ids = encode(text.as_py() or "") + end
+                many = len(ids) // 4
+                for start in range(0, many, length):
+                    size = min(length, many - start)
+                    out.append((doc.as_py(), start, size, many, ids[start * 4 : (start + size) * 4], task, int(seen[size])))
+                    seen[size] += 1
+                held += len(ids)
+                if held > BATCH_BYTES:
+                    yield pa.record_batch([*zip(*out, strict=True)], schema=schema)
+                    out, held = [], 0
+            if out:
+                yield pa.record_batch([*zip(*out, strict=True)], schema=schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary, task int, nth long")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary, task int, nth long")
 
 
 def patterns(counts: dict[int, int], length: int) -> list[tuple[int, tuple[int, ...]]]:
