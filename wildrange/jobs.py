@@ -17,8 +17,10 @@ from wildrange.pipeline import GapBuild
 from wildrange.plans import accessions as acc
 from wildrange.plans import attrition, holdings
 from wildrange.plans import checklists, coverage, gaps, geocode, models, occurrences, priority, regions, richness, spread
-from wildrange.sinks import written
+from wildrange.session import work_dir
+from wildrange.sinks import files_fingerprint, written
 from wildrange.sources.tables import Tables
+from wildrange.streaming.upsert import OccurrenceStore
 
 # ---- checklists -----------------------------------------------------------
 
@@ -54,9 +56,17 @@ def crop_types(spark: SparkSession, root: str) -> DataFrame:
 # ---- occurrences ----------------------------------------------------------
 
 
-def occurrence_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every occurrence record."""
-    return occurrences.occurrence_current(Tables(spark, root).occurrences)
+def occurrence_current(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Current version of every record, after adding the occurrences to the current-occurrence table.
+
+    ``store`` is the folder of an :class:`OccurrenceStore` to update; without it
+    a new one is made under the shared folder. The same files count as one load
+    however often they are applied.
+    """
+    rows = Tables(spark, root).occurrences
+    table = OccurrenceStore(spark, store or work_dir(spark, "occurrence_current"))
+    table.apply(rows, files_fingerprint(spark, rows))
+    return table.read()
 
 
 def occurrence_filter(spark: SparkSession, root: str) -> DataFrame:
