@@ -78,13 +78,35 @@ def test_shared_passages_are_found_wherever_they_stand(table, odd):
         texts[i] = " ".join([*cut[: i * 5], shared.upper() if i == 5 else shared, *cut[i * 5 :]])
     found = passages.repeated_passages(table([*texts, *odd])).collect()
     by_id = {r["doc_id"]: r for r in found}
-    assert set(by_id) == {5, 9, 18}  # 17 and 18 are the same long text
+    assert set(by_id) == {5, 9, 18, 21}  # 17 and 18 are the same long text, 20 and 21 the same line
     assert {by_id[5]["kept_in"], by_id[9]["kept_in"]} == {2}
     for i in (5, 9):
         held = texts[i][by_id[i]["first_char"] : by_id[i]["end_char"]]
         assert held.lower() in shared and len(held.split()) == by_id[i]["n_words"] >= 21
 
 
+def test_every_line_but_its_first_is_found(table):
+    # Made-up lines and paragraphs, some of one word, some in other case and spacing, one paragraph broken elsewhere.
+    texts = [
+        "Home  | About\n" + words(9, 1) + "\n\nx = 1\nlast line",
+        "home | about\n" + words(9, 2) + "\n\n\tX = 1\r\nx + 1",
+        words(30, 3) + "\n\nx =\n1\n\n" + words(9, 1) + "\nHome | About",
+    ]
+    seen, expected = set(), set()
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            if line.strip():
+                key = " ".join(line.lower().split())
+                expected |= {(i, key)} if key in seen else set()
+                seen.add(key)
+    expected |= {(2, "x ="), (2, "1")}
+    found = set()
+    for r in passages.repeated_passages(table(texts)).collect():
+        held = texts[r["doc_id"]][r["first_char"] : r["end_char"]]
+        found |= {(r["doc_id"], " ".join(line.lower().split())) for line in held.split("\n") if line.strip()}
+    assert found == expected
+
+
 def test_passages_inside_one_document_stay(table):
     line = words(60, 5)
     assert passages.repeated_passages(table([f"{line}\n{line}", words(60, 6)])).count() == 0
