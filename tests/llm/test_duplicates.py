@@ -107,9 +107,14 @@ def test_every_line_but_its_first_is_found(table):
     assert found == expected
 
 
-def test_passages_inside_one_document_stay(table):
-    line = words(60, 5)
-    assert passages.repeated_passages(table([f"{line}\n{line}", words(60, 6)])).count() == 0
+def test_repeats_inside_one_document_are_found(table):
+    line, part, loop = words(60, 5), words(60, 7), " ".join(["again"] * 100)
+    texts = ["\n".join([line] * 1000), f"{part} {words(3, 8)} {part}", loop, words(60, 6)]
+    found = {r["doc_id"]: r for r in passages.repeated_passages(table(texts)).collect()}
+    assert set(found) == {0, 1, 2} and all(r["kept_in"] == i for i, r in found.items())
+    assert texts[0][: found[0]["first_char"]] == f"{line}\n" and found[0]["end_char"] == len(texts[0])
+    assert found[1]["first_char"] >= len(part) and found[1]["n_words"] >= 30
+    assert texts[2][: found[2]["first_char"]].split() == ["again"] * passages.UNIT_WORDS
     assert passages.repeated_passages(table([]).limit(0)).count() == 0
 
 

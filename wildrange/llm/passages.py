@@ -1,7 +1,7 @@
 """Text that repeats, and where to cut all but its first occurrence.
 
-Text is cut into units, units are grouped by their digest, and every document
-but the first of a group loses its copy. There are two kinds of units:
+Text is cut into units, units are grouped by their digest, and every occurrence
+but the first, by document and place, is a copy. There are two kinds of units:
 
 * Whole lines, and paragraphs of several lines, in lower case and with one space
   for any white space. Each copy counts, however short.
@@ -128,7 +128,7 @@ def units(words: Words, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
-    """Lines, paragraphs and passages that an earlier document has too.
+    """Lines, paragraphs and passages that stand earlier in the same or another document.
 
     Args:
         docs: Has ``doc_id`` and ``text``; other columns are ignored. Documents
@@ -139,7 +139,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
 
     Returns:
         ``doc_id, first_char, end_char, n_words, kept_in``: the characters of the
-        original text to cut, and a document that keeps the text. Spans of a document don't overlap. Rows without ``doc_id``
+        original text to cut, and a document that keeps the text, which can be
+        the same one. Spans of a document don't overlap. Rows without ``doc_id``
         or ``text`` have none.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -158,8 +159,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     found = written(docs.sparkSession, known.mapInPandas(cut, fields), "passages")
     first = found.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"), F.max("again").alias("twice"))
     # Written, so that both sides of the join are shuffled for it alone and Spark can split the units of a very common passage.
-    first = written(docs.sparkSession, first.where("kept_in < last").select("digest", "kept_in"), "passages-first")
-    copies = found.join(first, "digest").where("doc_id > kept_in").drop("digest", "again")
+    first = written(docs.sparkSession, first.where("kept_in < last or twice").select("digest", "kept_in"), "passages-first")
+    copies = found.join(first, "digest").where("doc_id > kept_in or again").drop("digest", "again")
 
     def joined(rows: DataFrame, keys: list[str], apart: Column) -> DataFrame:
         """Rows that follow each other as one, unless they are ``apart`` from all before."""
@@ -184,5 +185,5 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
 
 
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Text to cut from documents because an earlier one has it."""
+    """Text to cut from documents because it stands earlier in the same or another one."""
     return repeated_passages(read_table(spark, folder, "documents"))
