@@ -19,9 +19,10 @@ from wildrange.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a language, drop those without text or letters; rows without ``lang`` get the predicted one."""
-    found = language.LanguageModel.fit(docs).predict(docs).where(f"lang_pred <> '{language.UNDETERMINED}'")
-    return found.selectExpr(*[f"coalesce(lang, lang_pred) as `{c}`" if c == "lang" else f"`{c}`" for c in docs.columns])
+    """Drop documents without text or letters; rows without ``lang`` get the predicted one, or stay without if no row has one to learn from."""
+    unknown = language.UNDETERMINED
+    found = language.LanguageModel.fit(docs).predict(docs).where((F.col("lang_pred") != unknown) | F.col("text").rlike(r"\p{L}"))
+    return found.selectExpr(*[f"coalesce(lang, nullif(lang_pred, '{unknown}')) as `{c}`" if c == "lang" else f"`{c}`" for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 from made_up import words
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wildrange.llm import language, packing, quality, toxicity
 
 # Made-up languages: each draws its words from its own syllables.
@@ -34,6 +35,13 @@ def test_language_of_unseen_texts(spark, table, odd):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_texts_stay_when_no_row_has_a_language(spark, table, odd):
+    docs = table(odd, lang=None)
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in kept if r["doc_id"] is not None) == [4, 5, 6, 7, 8, 9]
+    assert len(kept) == 8 and {r["lang"] for r in kept} == {None}
+
+
 def test_quality_of_unseen_texts(spark, table, odd):
     texts = [(i, words(60, i) if i % 3 else " ".join(w + "$$$" for w in words(60, i).split())) for i in range(300)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
