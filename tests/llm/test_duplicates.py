@@ -118,6 +118,13 @@ def test_repeats_inside_one_document_are_found(table):
     assert passages.repeated_passages(table([]).limit(0)).count() == 0
 
 
+def test_documents_without_repeats_keep_the_rest(table):
+    texts = ["one \U0001f33f\ntwo\nthree", "new\ntwo\nend", "two", "two\ntwo\nlast", "", None, (None, "two")]
+    rows = passages.without_repeated_passages(table(texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: "new\nend", 2: "", 3: "last", 4: "", 5: None, None: "two"}
+    assert {r["doc_id"]: [tuple(k) for k in r["kept"]] for r in rows} == {0: [(0, 15)], 1: [(0, 4), (8, 11)], 2: [], 3: [(8, 12)], 4: [], 5: [], None: [(0, 3)]}
+
+
 def similarity(a: list[str], b: list[str]) -> float:
     from collections import Counter
 

@@ -184,6 +184,27 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     )
 
 
+def without_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
+    """``docs`` with all that :func:`repeated_passages` finds cut from ``text``; every row stays.
+
+    A new column ``kept`` has the ``first_char`` and ``end_char`` in the original text of each part that stays.
+    """
+
+    @F.pandas_udf("string")
+    def parts(text: pd.Series, first: pd.Series, end: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else "".join(t[a:b] for a, b in zip(x, y, strict=True)) for t, x, y in zip(text, first, end, strict=True)], dtype=object)
+
+    spans = F.sort_array(F.collect_list(F.struct("first_char", "end_char")))
+    cuts = repeated_passages(docs, least_words).groupBy("doc_id").agg(spans.alias("_cuts"))
+    none = "cast(array() as array<bigint>)"
+    first = f"concat(array(0L), coalesce(_cuts.end_char, {none})) as first_char"
+    end = f"concat(coalesce(_cuts.first_char, {none}), array(cast(length(text) as bigint))) as end_char"
+    bounds = docs.join(cuts, "doc_id", "left").withColumn("_bounds", F.expr(f"struct({first}, {end})"))
+    kept = F.expr("filter(transform(_bounds.first_char, (x, i) -> struct(x as first_char, _bounds.end_char[i] as end_char)), x -> x.first_char < x.end_char)")
+    found = bounds.withColumn("kept", kept).withColumn("text", parts("text", "kept.first_char", "kept.end_char"))
+    return found.select(*docs.columns, "kept")
+
+
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Text to cut from documents because it stands earlier in the same or another one."""
     return repeated_passages(read_table(spark, folder, "documents"))
