@@ -62,7 +62,7 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_summary_keeps_all_that_is_frequent():
     rng = np.random.default_rng(1)
     for _ in range(30):
-        values = (rng.zipf(1.3, 5000) % 3000).astype(np.uint64)
+        values = (rng.zipf(1.3, 5000) % 3000).astype(np.uint32)
         summary = phrases.Summary(len(values) // 10 + 1)
         for block in np.array_split(values, 12):
             summary.merge(*np.unique(block, return_counts=True))

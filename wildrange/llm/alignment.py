@@ -35,7 +35,7 @@ from wildrange.sources.tables import read_table
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_CHARS = 1 << 20
 BATCH_ROWS = 500
-BLOCK_LINKS = 1 << 23
+BLOCK_LINKS = 1 << 21
 
 
 def byte_letters() -> dict[str, int]:

@@ -15,6 +15,7 @@ pass over the texts counts these exactly, by their words and not by their hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from wildrange.llm.text import mixed, powers
 from wildrange.sinks import written
 from wildrange.sources.tables import read_table
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
+SLICE_BYTES = 1 << 19
 BATCH_ROWS = 500
 # Occurrences in one hash partition, and how many counters it has for each that its guarantee needs.
 PARTITION_MASS = 1 << 23
@@ -79,26 +81,40 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text")).where("text is not null and text != ''").mapInArrow(join, "block long, lang string, words long, body binary")
 
 
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words by their bytes, worked out for some of them at a time."""
+    size = end - start
+    run = np.cumsum(size) // SLICE_BYTES
+    out = [np.zeros(0, np.uint64)]
+    for at in np.split(np.arange(len(start)), np.flatnonzero(np.diff(run)) + 1) if len(start) else ():
+        first = np.cumsum(size[at]) - size[at]
+        place = np.arange(int(size[at].sum())) - np.repeat(first, size[at])
+        letters = data[place + np.repeat(start[at], size[at])].astype(np.uint64) + np.uint64(1)
+        out.append(mixed(np.add.reduceat(letters * powers()[place & 0xFFFF], first)))
+    return np.concatenate(out)
+
+
 class Phrases:
-    """Phrases of up to ``most`` words of a block: their hashes, where they start and end in it, and their number of words."""
+    """Phrases of up to ``most`` words of a block: their hashes, their first words and how many they have."""
 
     def __init__(self, lang: str, body: bytes, most: int):
         data = np.frombuffer(body, np.uint8)
-        edges = word_edges(data)
-        start, end = edges[::2], edges[1::2]
-        line = np.searchsorted(np.flatnonzero(data == BREAK), start)
-        size = end - start
-        first = np.cumsum(size) - size
-        place = np.arange(int(size.sum())) - np.repeat(first - start, size)
-        terms = (data[place].astype(np.uint64) + np.uint64(1)) * powers()[(place - np.repeat(start, size)) & 0xFFFF]
-        word = mixed(np.add.reduceat(terms, first) + np.uint64(sum(lang.encode()) + 1)) if len(start) else np.zeros(0, np.uint64)
-        parts, total = [], np.zeros(len(word), np.uint64)
+        edges = word_edges(data).astype(np.int32)
+        self.start, self.end = edges[::2], edges[1::2]
+        line = np.searchsorted(np.flatnonzero(data == BREAK), self.start).astype(np.int32)
+        word = word_hashes(data, self.start, self.end)
+        salt, parts = np.uint64(crc32(lang.encode())), []
+        total = np.full(len(word), salt)
         for n in range(1, most + 1):
             many = max(0, len(word) - n + 1)
-            total = mixed(total[:many] * np.uint64(0x9E3779B97F4A7C15) + word[n - 1 :]) if many else total[:0]
-            at = np.flatnonzero(line[:many] == line[n - 1 :][:many])
-            parts.append((total[at], start[at], end[at + n - 1], np.full(len(at), n, np.int8)))
-        self.hash, self.start, self.end, self.size = (np.concatenate(p) for p in zip(*parts, strict=True))
+            total = mixed(total[:many] * np.uint64(0x9E3779B97F4A7C15) + word[len(word) - many :])
+            at = np.flatnonzero(line[:many] == line[len(line) - many :])
+            parts.append((total[at], at.astype(np.int32), np.full(len(at), n, np.int8)))
+        self.hash, self.word, self.size = (np.concatenate(p) for p in zip(*parts, strict=True))
+
+    def keys(self, parts: int) -> np.ndarray:
+        """Hash partition and, below it, 32 more bits of each hash. Phrases that share a key only make each other look more frequent."""
+        return ((self.hash >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)) << np.uint64(32) | (self.hash & np.uint64(0xFFFFFFFF))
 
 
 def block_summaries(blocks: DataFrame, most: int, parts: int) -> DataFrame:
@@ -107,14 +123,12 @@ def block_summaries(blocks: DataFrame, most: int, parts: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for block, lang, body in zip(*(rows[c] for c in ("block", "lang", "body")), strict=True):
-                hashes, counts = np.unique(Phrases(lang.as_py(), body.as_py(), most).hash, return_counts=True)
-                bounds = np.searchsorted(hashes, [np.uint64((i << 64) // parts) for i in range(1, parts)])
-                cut = [(i, h, c) for i, (h, c) in enumerate(zip(np.split(hashes, bounds), np.split(counts.astype(np.uint32), bounds), strict=True)) if len(h)]
-                if cut:
-                    yield pa.record_batch(
-                        [pa.array([i for i, _, _ in cut]), pa.array([block.as_py()] * len(cut)), pa.array([h.tobytes() for _, h, _ in cut]), pa.array([c.tobytes() for _, _, c in cut])],
-                        names=["part", "block", "hashes", "counts"],
-                    )
+                keys, counts = np.unique(Phrases(lang.as_py(), body.as_py(), most).keys(parts), return_counts=True)
+                part, first = np.unique(keys >> np.uint64(32), return_index=True)
+                values = [np.split(v.astype(np.uint32), first[1:]) for v in (keys & np.uint64(0xFFFFFFFF), counts)]
+                if len(part):
+                    arrays = [pa.array(part.astype(np.int64)), pa.array([block.as_py()] * len(part)), *(pa.array([v.tobytes() for v in some], pa.binary()) for some in values)]
+                    yield pa.record_batch(arrays, names=["part", "block", "hashes", "counts"])
 
     return blocks.mapInArrow(count, "part long, block long, hashes binary, counts binary")
 
@@ -124,7 +138,7 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity, self.missing = capacity, 0
-        self.hashes, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.hashes, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def merge(self, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Add counters; then lower all by the first that is over the capacity, counted from the largest."""
@@ -147,28 +161,33 @@ def surviving(summaries: DataFrame, least: int, parts: int) -> DataFrame:
         part, held = None, []
 
         def kept() -> Iterator[pa.RecordBatch]:
-            mass = sum(int(c.sum()) for _, _, c in held)
-            summary = Summary(SPARE * (mass // least + 1))
-            for _, hashes, counts in held:
-                summary.merge(hashes, counts)
+            summary = Summary(SPARE * (sum(int(c.sum()) for _, _, c in held) // least + 1))
+            waiting, size = [], 0
+            for i, (_, hashes, counts) in enumerate(held):
+                waiting.append((hashes, counts))
+                size += len(hashes)
+                if size > summary.capacity or i == len(held) - 1:
+                    summary.merge(*(np.concatenate(v) for v in zip(*waiting, strict=True)))
+                    waiting, size = [], 0
             found = summary.frequent(least)
             for block, hashes, _ in held:
-                some = hashes[np.isin(hashes, found, assume_unique=True)]
+                some = hashes[np.isin(hashes, found)]
                 if len(some):
-                    yield pa.record_batch([pa.array([block]), pa.array([some.tobytes()])], names=["block", "hashes"])
+                    keys = some.astype(np.uint64) | np.uint64(part << 32)
+                    yield pa.record_batch([pa.array([block]), pa.array([keys.tobytes()])], names=["block", "hashes"])
 
         for rows in batches:
             for one, block, hashes, counts in zip(*(rows[c] for c in ("part", "block", "hashes", "counts")), strict=True):
                 if one.as_py() != part:
                     yield from kept()
                     part, held = one.as_py(), []
-                held.append((block.as_py(), np.frombuffer(hashes.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32)))
+                held.append((block.as_py(), np.frombuffer(hashes.as_py(), np.uint32), np.frombuffer(counts.as_py(), np.uint32)))
         yield from kept()
 
     return summaries.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(survive, "block long, hashes binary")
 
 
-def exact_counts(blocks: DataFrame, survivors: DataFrame, most: int, least: int) -> DataFrame:
+def exact_counts(blocks: DataFrame, survivors: DataFrame, most: int, least: int, parts: int) -> DataFrame:
     """``lang, phrase, words, count`` of all phrases of up to ``most`` words that occur ``least`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,12 +196,13 @@ def exact_counts(blocks: DataFrame, survivors: DataFrame, most: int, least: int)
                 lang, body = lang.as_py(), body.as_py()
                 known = np.frombuffer(b"".join(hashes.as_py()), np.uint64)
                 found = Phrases(lang, body, most)
-                at = np.flatnonzero(np.isin(found.hash, known))
+                at = np.flatnonzero(np.isin(found.keys(parts), known))
                 _, first, counts = np.unique(found.hash[at], return_index=True, return_counts=True)
-                spans = zip(found.start[at[first]].tolist(), found.end[at[first]].tolist(), strict=True)
+                word, size = found.word[at[first]], found.size[at[first]]
+                spans = zip(found.start[word].tolist(), found.end[word + size - 1].tolist(), strict=True)
                 # Several spaces between two words are one.
                 phrases = [b" ".join(part.split()) if b"  " in (part := body[lo:hi]) else part for lo, hi in spans]
-                yield pa.record_batch([pa.array([lang] * len(first)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(found.size[at[first]].astype(np.int32)), pa.array(counts)], names=["lang", "phrase", "words", "count"])
+                yield pa.record_batch([pa.array([lang] * len(first)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(size.astype(np.int32)), pa.array(counts)], names=["lang", "phrase", "words", "count"])
 
     known = survivors.groupBy("block").agg(F.collect_list("hashes").alias("known"))
     counted = blocks.join(known, "block").select("lang", "body", "known").mapInArrow(count, "lang string, phrase string, words int, count long")
@@ -219,7 +239,7 @@ def collocations(docs: DataFrame, least: int = 10, most_words: int = 3, top: int
     words = totals.agg(F.sum("n")).first()[0] or 0
     parts = words * most_words // PARTITION_MASS + 1
     survivors = surviving(block_summaries(blocks, most_words, parts), least, parts)
-    counts = written(spark, exact_counts(blocks, survivors, most_words, least), "phrases-counts")
+    counts = written(spark, exact_counts(blocks, survivors, most_words, least, parts), "phrases-counts")
     return scored(counts, totals, most_words, top, inside)
 
 
