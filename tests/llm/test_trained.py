@@ -84,11 +84,10 @@ def test_block_bounds_lose_no_neighbour():
 def test_packed_pieces_give_back_every_document(table, odd):
     from tokenizers import Tokenizer
 
-    texts = [*odd, *[words(n, n) for n in range(1, 400, 7)], "don't  STOP,\tit's 12% \x1f<|endoftext|> naïve. L'été\r\n", "ÉTÉ, e\u0301té ΣΑΣ. İstanbul's ŉa&&& 가\u1100\u1161 x''"]
+    texts = [*odd, *[words(n, n) for n in range(1, 400, 7)], "don't  STOP,\tit's 12% \x1f<|endoftext|> naïve <|ENDOFTEXT|>x<|startoftext|><|endoftext|>'s. L'été\r\n", "ÉTÉ, e\u0301té ΣΑΣ. İstanbul's ŉa&&& 가\u1100\u1161 x''"]
     docs, path, length = table(texts), packing.tokenizer_path(), 256
     rows = packing.pack_table(docs, path, length).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     expected = Counter()
     for row in docs.collect():
         ids = [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, packing.END_ID]

@@ -33,9 +33,9 @@ from wildrange.sources.tables import read_table
 
 # How byte-level vocabularies cut texts before merging bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_CHARS = 1 << 20
-BATCH_ROWS = 500
-BLOCK_LINKS = 1 << 21
+BATCH_CHARS = 1 << 18
+BATCH_ROWS = 200
+BLOCK_LINKS = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:

@@ -16,6 +16,7 @@ length then turn that into a rank among all pieces, without sorting them.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from string import punctuation
@@ -55,7 +56,7 @@ class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit bytes, with each distinct word tokenised once.
 
     A token never reaches across a space, so the ids of a text are those of its
-    words in turn. Special tokens written out in a text are ordinary text.
+    words in turn. A special token written out in a text is that token.
     """
 
     def __init__(self, path: str):
@@ -64,6 +65,8 @@ class WordTokenizer:
         found = Tokenizer.from_file(path)
         self.normal, self.cut, self.model = found.normalizer.normalize_str, found.pre_tokenizer.pre_tokenize_str, found.model.tokenize
         self.words, self.pieces, self.letters = Known(self.word), Known(self.piece), Known(self.letter)
+        self.special = {t.content: pack("<I", i) for i, t in found.get_added_tokens_decoder().items()}
+        self.special_parts = re.compile(f"({'|'.join(map(re.escape, self.special))})" if self.special else r"(?!)")
 
     def word(self, text: str) -> bytes:
         """Ids of text without a space. Letters, also before punctuation, are looked up without cutting."""
@@ -88,6 +91,12 @@ class WordTokenizer:
             self.words.clear()
         if len(self.pieces) > KEPT_PIECES:
             self.pieces.clear()
+        if self.special_parts.search(text):
+            return b"".join([self.special.get(part) or self.plain(part) for part in self.special_parts.split(text)])
+        return self.plain(text)
+
+    def plain(self, text: str) -> bytes:
+        """Ids of text without special tokens."""
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 

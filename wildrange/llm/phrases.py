@@ -31,7 +31,7 @@ BLOCK_BYTES = 1 << 22
 SLICE_BYTES = 1 << 19
 BATCH_ROWS = 500
 # Occurrences in one hash partition, and how many counters it has for each that its guarantee needs.
-PARTITION_MASS = 1 << 23
+PARTITION_MASS = 1 << 21
 SPARE = 4
 BREAK, SPACE = 10, 32
 
