@@ -29,6 +29,14 @@ def parse_geojson(geometry: Column | str) -> Column:
     )
 
 
+def to_geojson(mp: Column | str) -> Column:
+    """GeoJSON text of a MultiPolygon column; a shape of one part is a Polygon."""
+    shape = F.col(mp) if isinstance(mp, str) else mp
+    one = F.concat(F.lit('{"type":"Polygon","coordinates":'), F.to_json(F.get(shape, 0)), F.lit("}"))
+    many = F.concat(F.lit('{"type":"MultiPolygon","coordinates":'), F.to_json(shape), F.lit("}"))
+    return F.when(F.size(shape) == 1, one).otherwise(many)
+
+
 def ring_signed_area(ring: Column) -> Column:
     """Shoelace signed area of a closed ring (positive when counter-clockwise)."""
     n = F.size(ring)

@@ -19,6 +19,7 @@ from wildrange.plans import attrition, holdings
 from wildrange.plans import checklists, coverage, gaps, geocode, models, occurrences, priority, regions, richness, spread
 from wildrange.session import work_dir
 from wildrange.sinks import files_fingerprint, written
+from wildrange.sources.raw import delivered_tables
 from wildrange.sources.tables import Tables
 from wildrange.streaming.upsert import OccurrenceStore
 
@@ -194,9 +195,16 @@ def polygon_overlay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_layer_prepare(spark: SparkSession, root: str) -> DataFrame:
-    """Ranged ecoregions clipped to the border, written as the clipped layer table."""
+    """Ranged ecoregions clipped to the border: area and bounds. The written layer also has their shapes as GeoJSON."""
     b = GapBuild(spark, root)
-    return written(spark, regions.region_layer_prepare(b.regions, b.native), "region_layer_prepare")
+    layer = written(spark, regions.region_layer_prepare(b.regions, b.native), "region_layer_prepare")
+    return layer.select("feature_id", "name", "eco_code", *regions.CLIP_FIGURES)
+
+
+def range_map(spark: SparkSession, root: str) -> DataFrame:
+    """One shape for each taxon's native regions, and the outline of each layer."""
+    b = GapBuild(spark, root)
+    return regions.range_map(b.native, b.regions)
 
 
 def garden_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +231,7 @@ def accession_map_layer(spark: SparkSession, root: str, species: str | None = No
 def native_range(spark: SparkSession, root: str) -> DataFrame:
     """Native (species, region) pairs of checklist taxa, with placeholders, written per level."""
     b = GapBuild(spark, root)
-    return written(spark, b.native, "native_range")
+    return written(spark, b.native, "native_range", partition_by="region_level")
 
 
 def gap_table_province(spark: SparkSession, root: str) -> DataFrame:
@@ -453,6 +461,17 @@ def accession_province_holdout_by_garden(spark: SparkSession, root: str) -> Data
     return models.province_holdout_by_garden(GapBuild(spark, root).accessions_geo)
 
 
+def gap_build_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage at both region levels from a folder of raw files (see :mod:`wildrange.sources.raw`); both gap tables are written."""
+    b = GapBuild(spark, folder, delivered_tables(spark, folder))
+    parts = []
+    for level, table in ((geocode.PROVINCE, b.gap_province), (geocode.ECOREGION, b.gap_ecoregion)):
+        gap = written(spark, table, f"gap_table_{level}")
+        region = "province" if level == geocode.PROVINCE else "eco_name"
+        parts.append(coverage.coverage(gap, b.checklist, region).select(F.lit(level).alias("region_level"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 # ---- changes and holdings -------------------------------------------------------
 
 

@@ -16,13 +16,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def written(spark: SparkSession, df: DataFrame, job: str, run_id: str | None = None) -> DataFrame:
+def written(spark: SparkSession, df: DataFrame, job: str, run_id: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as the job's output table and return a DataFrame reading it back.
 
+    With ``partition_by``, each value of that column has a folder of its own.
+
     Reading back the written files also cuts the lineage: later work starts
     from the table, not from the plan that built it.
     """
     path = work_dir(spark, job, run_id)
+    if partition_by:
+        df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        return spark.read.schema(df.schema).parquet(path).select(df.columns)
     write_table(df, path)
     return spark.read.parquet(path)
 

@@ -62,6 +62,12 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """These tables with some read from elsewhere."""
+        other = Tables(self.spark, self.root)
+        other._cache = self._cache | tables
+        return other
+
     def delivered_before(self, moment: dt.datetime | None) -> Tables:
         """The tables as they were at ``moment``: without records and accession files delivered at or after it.
 
