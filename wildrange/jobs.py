@@ -17,6 +17,7 @@ from wildrange.pipeline import GapBuild
 from wildrange.plans import accessions as acc
 from wildrange.plans import attrition, holdings
 from wildrange.plans import checklists, coverage, gaps, geocode, models, occurrences, priority, regions, richness, spread
+from wildrange.plans.populations import Populations
 from wildrange.session import work_dir
 from wildrange.sinks import files_fingerprint, written
 from wildrange.sources.raw import delivered_tables
@@ -434,6 +435,21 @@ def garden_complementarity(spark: SparkSession, root: str) -> DataFrame:
     return priority.garden_complementarity(GapBuild(spark, root).gap_province)
 
 
+def _populations(spark: SparkSession, root: str, link_km: float) -> Populations:
+    b = GapBuild(spark, root)
+    return Populations(b.filtered, b.checklist, b.compiled, link_km)
+
+
+def population_gaps(spark: SparkSession, root: str, link_km: float = 10.0) -> DataFrame:
+    """Populations of each taxon and the accessions collected near them."""
+    return _populations(spark, root, link_km).gaps()
+
+
+def nearest_collections(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The nearest accessions to each population that no garden has collected from."""
+    return _populations(spark, root, 10.0).nearest_collections(k)
+
+
 # ---- models -------------------------------------------------------------------
 
 
