@@ -27,7 +27,7 @@ from wildrange.llm.text import mixed, powers
 from wildrange.sinks import written
 from wildrange.sources.tables import read_table
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 SLICE_BYTES = 1 << 19
 BATCH_ROWS = 500
 # Occurrences in one hash partition, and how many counters it has for each that its guarantee needs.
