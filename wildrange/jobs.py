@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wildrange.pipeline import GapBuild
 from wildrange.plans import accessions as acc
-from wildrange.plans import attrition, holdings
+from wildrange.plans import attrition, effort, holdings
 from wildrange.plans import checklists, coverage, gaps, geocode, models, occurrences, priority, regions, richness, spread
 from wildrange.plans.populations import Populations
 from wildrange.session import work_dir
@@ -372,6 +372,17 @@ def grid_richness(spark: SparkSession, root: str) -> DataFrame:
     return richness.grid_richness(b.filtered, b.checklist)
 
 
+def richness_at_equal_effort(spark: SparkSession, root: str, sample: int = 100) -> DataFrame:
+    """Expected species per region among ``sample`` records, and an estimate of those still unrecorded."""
+    b = GapBuild(spark, root)
+    return effort.richness_at_equal_effort(b.pair_counts.withColumnRenamed("n_occurrences", "n"), b.checklist, sample)
+
+
+def richness_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Grid cells whose surroundings are richer than chance would explain."""
+    return effort.richness_clusters(written(spark, grid_richness(spark, root), "grid_richness"))
+
+
 def approx_region_richness(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-estimated distinct species per region."""
     return richness.approx_region_richness(GapBuild(spark, root).geocoded)
