@@ -58,6 +58,40 @@ def multipolygon_area(mp: Column) -> Column:
     return F.aggregate(F.transform(mp, polygon_area), F.lit(0.0), lambda a, x: a + x)
 
 
+def centroid(mp: Column) -> Column:
+    """Planar centre ``x, y`` of a MultiPolygon's whole area, holes left out; NULL without an area."""
+
+    def moments(poly: Column) -> Column:
+        outer = F.get(poly, 0)
+        return F.transform(poly, lambda ring, i: _ring_moments(ring, F.get(F.get(outer, 0), 0), F.get(F.get(outer, 0), 1), F.when(i == 0, 1.0).otherwise(-1.0)))
+
+    zero = F.struct(*[F.lit(0.0).alias(n) for n in ("area", "x", "y")])
+    total = F.aggregate(F.flatten(F.transform(mp, moments)), zero, lambda t, m: F.struct(*[(t[n] + m[n]).alias(n) for n in ("area", "x", "y")]))
+    return F.transform(F.array(total), lambda t: F.struct(*[F.try_divide(t[n], t["area"]).alias(n) for n in ("x", "y")]))[0]
+
+
+def _ring_moments(ring: Column, x0: Column, y0: Column, sign: Column) -> Column:
+    """A ring's area and first moments with the given sign, summed relative to (x0, y0) so that small shapes keep their digits."""
+    n = F.size(ring)
+    edges = F.zip_with(
+        F.slice(ring, 1, n - 1),
+        F.slice(ring, 2, n - 1),
+        lambda a, b: F.struct((a[0] - x0).alias("ax"), (a[1] - y0).alias("ay"), (b[0] - x0).alias("bx"), (b[1] - y0).alias("by")),
+    )
+
+    def add(t: Column, e: Column) -> Column:
+        cross = e["ax"] * e["by"] - e["bx"] * e["ay"]
+        return F.struct((t["area"] + cross / 2).alias("area"), (t["x"] + cross * (e["ax"] + e["bx"]) / 6).alias("x"), (t["y"] + cross * (e["ay"] + e["by"]) / 6).alias("y"))
+
+    zero = F.struct(*[F.lit(0.0).alias(c) for c in ("area", "x", "y")])
+
+    def placed(t: Column) -> Column:
+        turn = F.signum(t["area"]) * sign
+        return F.struct((turn * t["area"]).alias("area"), (turn * (t["x"] + x0 * t["area"])).alias("x"), (turn * (t["y"] + y0 * t["area"])).alias("y"))
+
+    return F.aggregate(edges, zero, add, placed)
+
+
 def positions(mp: Column) -> Column:
     """All listed positions of a MultiPolygon, closing repeats included."""
     return F.flatten(F.flatten(mp))

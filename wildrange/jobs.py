@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wildrange.pipeline import GapBuild
 from wildrange.plans import accessions as acc
-from wildrange.plans import attrition, effort, holdings
+from wildrange.plans import attrition, conservation, effort, history, holdings, suspects
 from wildrange.plans import checklists, coverage, gaps, geocode, models, occurrences, priority, regions, richness, spread
 from wildrange.plans.populations import Populations
 from wildrange.session import work_dir
@@ -461,6 +461,18 @@ def nearest_collections(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return _populations(spark, root, 10.0).nearest_collections(k)
 
 
+def conservation_score(spark: SparkSession, root: str, buffer_km: float = 50.0) -> DataFrame:
+    """How completely gardens conserve each checklist taxon, and its priority for collecting."""
+    b = GapBuild(spark, root)
+    return conservation.conservation_score(b.filtered, b.native, b.compiled, b.accessions_geo, b.checklist, buffer_km)
+
+
+def occurrence_suspects(spark: SparkSession, root: str, garden_km: float = 2.0, centre_km: float = 1.0, apart_km: float = 1000.0) -> DataFrame:
+    """Accepted occurrences that are probably planted, placeholders or misplaced, with the reasons."""
+    b = GapBuild(spark, root)
+    return suspects.occurrence_suspects(b.filtered, b.regions, b.index, b.tables.gardens, garden_km, centre_km, apart_km)
+
+
 # ---- models -------------------------------------------------------------------
 
 
@@ -515,6 +527,14 @@ def gap_table_changes(
     return written(spark, gaps.gap_changes(before, after), "gap_table_changes")
 
 
+def coverage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Native ranges and their coverage as known at the end of each month of deliveries."""
+    b = GapBuild(spark, root)
+    t = b.tables
+    files = t.garden_accessions.select("acc_id", "source_file")
+    return history.coverage_history(t.occurrences, b.accessions_geo.join(files, "acc_id"), t.deliveries, b.key_set, b.checklist, b.regions, b.index)
+
+
 def garden_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Which garden holds which wild relative, over accession files and inventories."""
     t = Tables(spark, root)
