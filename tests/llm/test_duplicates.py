@@ -132,6 +132,12 @@ def similarity(a: list[str], b: list[str]) -> float:
     return sum((x & y).values()) / sum((x | y).values())
 
 
+def best_similarity(text: list[str], item: list[str]) -> float:
+    """The highest similarity of any passage of the item's length, also one cut off by the text's ends."""
+    n = len(item)
+    return max(similarity(text[max(0, s) : s + n], item) for s in range(-n + 1, len(text)) if text[max(0, s) : s + n])
+
+
 def test_benchmark_items_match_brute_force(spark, table, odd):
     items = [words(n, 500 + n) for n in (2, 4, 7, 15, 22, 38, 50, 59, 130)]
     texts = [words(90, 600 + i) for i in range(20)]
@@ -147,11 +153,22 @@ def test_benchmark_items_match_brute_force(spark, table, odd):
     for i, text in enumerate(texts):
         w = text.split()
         for j, item in enumerate(items):
-            n = len(item.split())
-            if max(similarity(w[s : s + n], item.split()) for s in range(-n + 1, len(w)) if w[max(0, s) : s + n]) >= 0.8:
+            if best_similarity(w, item.split()) >= 0.8:
                 expected.add((i, j))
     assert found == expected
     clean = benchmark.without_benchmark(docs, bench)
     assert clean.columns == docs.columns
     assert clean.count() == docs.count() - len({i for i, _ in expected})
     assert benchmark.benchmark_passages(docs, bench.limit(0)).count() == 0
+
+
+def test_items_with_a_shared_opening_in_slices(spark, table, monkeypatch):
+    opening = words(24, 1)
+    items = [f"{opening} {words(n % 30 + 1, 3000 + n)}" for n in range(400)]
+    texts = [f"{words(30, 5000)} {opening} {words(60, 5001)}", f"{words(9, 5002)} {items[399]} {words(9, 5003)}", opening]
+    expected = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if best_similarity(text.split(), item.split()) >= 0.8}
+    assert (1, 399) in expected and len(expected) < len(items)
+    monkeypatch.setattr(benchmark, "SLICE_CHARS", 40_000)
+    bench, docs = spark.createDataFrame(enumerate(items), "item_id long, text string"), table(texts)
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark.benchmark_passages(docs, bench).collect()} == expected
+    assert {r["doc_id"] for r in benchmark.without_benchmark(docs, bench).collect()} == {0, 1, 2} - {i for i, _ in expected}

@@ -12,6 +12,10 @@ of one of the item's. Edited windows are found up to ``MAX_BITS`` differing bits
 with one block more than bits may differ, some block of two such fingerprints is
 equal, and one table for each block lists the item windows by its value.
 
+Items that open alike share windows, and a text with that opening is a candidate
+for all of them. One lookup of the text's shingles counts what it has in common
+with every item, and only items that can still reach the similarity are aligned.
+
 Items are handled in slices of bounded size, each compared with all documents in
 one pass, so what tasks hold does not depend on the size of the benchmark.
 """
@@ -27,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildrange.llm.text import batches, rolled, words_of
+from wildrange.sinks import written
 from wildrange.sources.tables import read_table
 
 MAX_BITS = 3
@@ -87,15 +92,44 @@ class ItemIndex:
                 order = np.argsort(block, kind="stable")
                 blocks.append((order, np.searchsorted(block[order], np.arange((1 << 16) + 1))))
             self.tables[length] = (bits, item, place, blocks)
+        # How often each item has each of its shingles, by shingle.
+        own = [rolled(item, shingle_words) for item in self.items]
+        self.sizes = np.array([len(s) for s in own], np.int64)
+        value, holder = np.concatenate([*own, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(own)), self.sizes)
+        order = np.lexsort((holder, value))
+        value, holder = value[order], holder[order]
+        first = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (holder[1:] != holder[:-1])])) if len(value) else np.zeros(0, np.int64)
+        self.held, self.holder, self.times = value[first], holder[first], np.diff(np.append(first, len(value)))
+
+    def possible(self, words: np.ndarray) -> np.ndarray:
+        """By item, whether a text of these words has enough of its shingles for any passage to be similar.
+
+        Items shorter than a shingle always may be.
+        """
+        values, many = np.unique(rolled(words, self.shingle_words), return_counts=True)
+        lo, hi = np.searchsorted(self.held, values), np.searchsorted(self.held, values, side="right")
+        each = hi - lo
+        at = np.repeat(lo - np.cumsum(each) + each, each) + np.arange(each.sum())
+        common = np.bincount(self.holder[at], weights=np.minimum(self.times[at], np.repeat(many, each)), minlength=len(self.items))
+        return common >= self.least * self.sizes - 1e-9
 
     def shingles(self, words: np.ndarray) -> np.ndarray:
         return rolled(words, min(self.shingle_words, max(1, len(words))))
 
+    def worth_aligning(self, found: np.ndarray, hashes: np.ndarray, ends: np.ndarray) -> Iterator[list[int]]:
+        """The distinct rows ``text, item, first word`` of ``found`` whose item the text may hold."""
+        order = np.argsort(found[:, 0], kind="stable")
+        found = found[order]
+        texts, starts = np.unique(found[:, 0], return_index=True)
+        for text, rows in zip(texts.tolist(), np.split(found, starts[1:]), strict=False):
+            rows = rows[self.possible(hashes[ends[text] : ends[text + 1]])[rows[:, 1]]]
+            yield from np.unique(rows, axis=0).tolist()
+
     def passages(self, texts: list[str]) -> Iterator[tuple[int, int, float, int, int]]:
         """The best passage for each text and item: places of both, similarity, first and last character."""
         words = words_of(texts)
         ends = np.searchsorted(words.text, np.arange(len(texts) + 1))
-        found: set[tuple[int, int]] = set()
+        found = [np.zeros((0, 3), np.int64)]
         for length, (bits, item, place, blocks) in self.tables.items():
             prints = window_prints(words.hash, length)
             whole = words.text[: len(prints)] == words.text[length - 1 :]
@@ -104,10 +138,10 @@ class ItemIndex:
                 at = np.repeat(np.arange(len(prints)), many)
                 other = order[starts[block[at]] + np.arange(len(at)) - np.repeat(np.cumsum(many) - many, many)]
                 near = np.bitwise_count(prints[at] ^ bits[other]) <= MAX_BITS
-                found.update(zip((at - place[other])[near].tolist(), zip(item[other][near].tolist(), words.text[at][near].tolist(), strict=True), strict=True))
+                found.append(np.stack([words.text[at], item[other], at - place[other]], axis=1)[near])
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         known = [None] * len(self.items)
-        for first, (i, text) in sorted(found):
+        for text, i, first in self.worth_aligning(np.concatenate(found), words.hash, ends):
             lo, hi = max(first, ends[text]), min(first + len(self.items[i]), ends[text + 1])
             if known[i] is None:
                 known[i] = self.shingles(self.items[i])
@@ -172,9 +206,11 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, shingle_words: int
 
         return rows.mapInPandas(search, rows.schema)
 
+    spark, left = docs.sparkSession, None
     for _, index in item_slices(benchmark, shingle_words, similarity):
-        docs = drop(docs, index)
-    return docs
+        # Written between slices, so that no task holds more than one of them.
+        left = drop(docs if left is None else written(spark, left, "benchmark-slices"), index)
+    return left
 
 
 def document_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
