@@ -1,7 +1,6 @@
 """Range coverage: what share of each taxon's native regions is held in gardens.
 
-Formulas over one species' gap-table rows, reproducing the analysis this
-library follows (including its quirks):
+Formulas over one species' gap-table rows:
 
 * native_regions: distinct non-null regions. An out-of-range accession adds a
   region, so it raises both native and covered counts.

@@ -4,9 +4,8 @@ A gap-table row is one of: a located accession (region and garden set), a
 native region with no accession (a gap), an accession of unknown origin
 (region NULL), or the placeholder of a checklist taxon with no known range.
 
-The join matches NULL region to NULL region, as the analysis this library
-reproduces does: a rangeless taxon's placeholder merges with its unlocated
-accessions. Group and crop come from the checklist only.
+The join matches NULL region to NULL region: a rangeless taxon's placeholder
+merges with its unlocated accessions. Group and crop come from the checklist only.
 
 The range side is unique on (species, region), so the full outer join is
 written as a left join from the accessions plus the range rows that no
