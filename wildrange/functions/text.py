@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Pattern that splits a garden plant name into species and variant. The dots
 # are deliberately left unescaped: each matches any character, as in the
-# collection workflow this library reproduces (" var" + any char + " ", etc.).
+# garden collection lists (" var" + any char + " ", etc.).
 NAME_SPLIT_PATTERN = " var. | cv.| subsp.|[']|[(]"
 
 # Trailing white space stripped from names: space, tab, carriage return, line feed.
