@@ -234,7 +234,7 @@ def collocations(docs: DataFrame, least: int = 10, most_words: int = 3, top: int
         ``lang, rank, phrase, a, l, r, n, score``, with n the words of the language.
     """
     spark = docs.sparkSession
-    blocks = written(spark, text_blocks(docs), "phrases-blocks")
+    blocks = written(spark, text_blocks(docs), "phrases-blocks", large_rows=True)
     totals = blocks.groupBy("lang").agg(F.sum("words").alias("n"))
     words = totals.agg(F.sum("n")).first()[0] or 0
     parts = words * most_words // PARTITION_MASS + 1
