@@ -265,7 +265,7 @@ def token_alignment(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         the pieces can't spell, have no tokens: zeros and an empty digest.
     """
     spark = docs.sparkSession
-    blocks = written(spark, aligned_blocks(docs, byte_level, pieces), "alignment")
+    blocks = written(spark, aligned_blocks(docs, byte_level, pieces), "alignment", large_rows=True)
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("at", "one")).select("block", "at", F.col("one.pairs").alias("pair"), F.col("one.counts").alias("count"))
     totals = pairs.groupBy("pair").agg(F.sum("count").alias("total"))
     totals = written(spark, totals, "alignment-totals").withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
