@@ -7,8 +7,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from wildrange.operators.proximity import EARTH_KM
+from wildrange.operators.proximity import EARTH_KM, in_space, linked_cells
 from wildrange.plans.populations import Populations
 
 
@@ -64,3 +65,10 @@ def test_populations_match_comparing_all_points(spark, world):
     assert {r["population"]: (r["species"], r["n_occurrences"], r["n_accessions"]) for r in found.gaps().collect()} == gaps
     rows = found.nearest_collections(3).collect()
     assert {(r["population"], r["rank"], r["acc_id"], r["distance_km"] and round(r["distance_km"], 6)) for r in rows} == nearest
+
+
+def test_connected_cells_share_a_number(spark):
+    chain = spark.range(30).select(F.lit("Aus bus").alias("grp"), F.when(F.col("id") < 20, F.col("id") * 0.05).otherwise(F.col("id")).alias("lon"), F.lit(0.0).alias("lat"))
+    _, linked = linked_cells(chain.withColumns(in_space("lon", "lat")), 10)
+    assert dict(linked.dtypes)["root"] == "bigint"
+    assert linked.select("root").distinct().count() == 11

@@ -6,6 +6,9 @@ cubes are so small that all points of one are near each other, so dense places
 need no pairs. Two cubes are first judged by the boxes around their points:
 most pairs of boxes are wholly within reach or wholly out of it, and only the
 points of the rest are compared, against the points of still smaller cubes.
+
+A row that is written out for each cube around it becomes up to 27. Spark doesn't
+expect that when it chooses what to broadcast, so these joins are told to merge.
 """
 
 from __future__ import annotations
@@ -103,28 +106,29 @@ def linked_cells(points: DataFrame, km: float) -> tuple[DataFrame, DataFrame]:
     spark, limit = points.sparkSession, chord(km)
     side = limit / math.sqrt(3) * (1 - 1e-9)
     points = written(spark, points.withColumn("cell", cube(side)), "linked-points")
-    cells = points.groupBy("grp", "cell").agg(*boxed())
+    # Cells go by number from here on: contraction joins every node many times over.
+    cells = written(spark, points.groupBy("grp", "cell").agg(*boxed()).withColumn("id", F.monotonically_increasing_id()), "linked-cells")
     # Two cubes a side: cells within reach lie in the same or in neighbouring ones.
     wide = F.struct(*[F.floor(F.col("cell")[a] / 2).alias(a) for a in AXES])
     named = {c: f"a_{c}" for c in cells.columns if c != "grp"}
     left = cells.withColumnsRenamed(named).withColumn("own", F.struct(*[F.floor(F.col("a_cell")[a] / 2).alias(a) for a in AXES])).withColumn("wide", F.explode(around(F.col("own"), half=True)))
-    pairs = left.join(cells.withColumn("wide", wide), ["grp", "wide"]).where((F.col("own") != F.col("wide")) | (F.col("a_cell") < F.col("cell")))
+    pairs = left.hint("merge").join(cells.withColumn("wide", wide), ["grp", "wide"]).where((F.col("own") != F.col("wide")) | (F.col("a_cell") < F.col("cell")))
     near = pairs.where(least_gap("a_lo_{}", "a_hi_{}") <= limit**2)
     sure = (largest_gap("a_lo_{}", "a_hi_{}") <= limit**2) | (apart("a_one.{}", "one.{}") <= limit**2)
-    ends = [F.struct("grp", F.col(c).alias("cell")).alias(name) for c, name in (("a_cell", "a"), ("cell", "b"))]
-    judged = written(spark, near.select(*ends, sure.alias("sure")), "linked-pairs")
+    places = [F.when(~F.col("sure"), F.col(c)).alias(c) for c in ("grp", "a_cell", "cell")]
+    judged = written(spark, near.withColumn("sure", sure).select(F.col("a_id").alias("a"), F.col("id").alias("b"), "sure", *places), "linked-pairs")
 
-    known = judged.where("sure").select("a", "b")
-    roots = component_roots(known)
+    roots = written(spark, component_roots(judged.where("sure").select("a", "b")), "linked-roots")
     maybe = judged.where(~F.col("sure"))
     for end in ("a", "b"):
-        maybe = maybe.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
-    maybe = maybe.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
-    left = maybe.select(F.struct("a", "b").alias("link"), F.col("a.grp").alias("grp"), F.col("a.cell").alias("a_cell"), F.col("b.cell").alias("cell"))
+        maybe = maybe.join(roots.withColumnsRenamed({"node": end, "root": "known"}), end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    left = maybe.where(F.col("a") != F.col("b")).select(F.struct("a", "b").alias("link"), "grp", "a_cell", "cell")
     left = left.join(points.select("grp", F.col("cell").alias("a_cell"), *AXES), ["grp", "a_cell"])
     late = written(spark, reaching(left, points, limit, side).select("link.*"), "linked-late")
-    roots = component_roots(known.union(late)).select("node.*", "root")
-    return points, cells.join(roots, ["grp", "cell"], "left").withColumn("root", F.coalesce(F.col("root.cell"), "cell"))
+    # The links found late connect whole components.
+    joined = component_roots(late).select(F.col("node").alias("root"), F.col("root").alias("last"))
+    linked = cells.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")).drop("id")
+    return points, linked.join(joined, "root", "left").withColumn("root", F.coalesce("last", "root")).drop("last")
 
 
 def nearest(queries: DataFrame, cells: DataFrame, points: DataFrame, k: int, first_km: float) -> DataFrame:
@@ -150,7 +154,7 @@ def nearest(queries: DataFrame, cells: DataFrame, points: DataFrame, k: int, fir
         side = limit + chord(first_km)
         ring = queries.withColumn("ring", F.explode(around(cube(side))))
         places = cells.withColumn("ring", F.struct(*[F.floor(F.col("one")[a] / side).alias(a) for a in AXES]))
-        near = ring.join(places, ["grp", "ring"]).withColumns({"least": least_gap("{}", "{}"), "most": apart("{}", "one.{}")}).where(F.col("least") <= limit**2)
+        near = ring.hint("merge").join(places, ["grp", "ring"]).withColumns({"least": least_gap("{}", "{}"), "most": apart("{}", "one.{}")}).where(F.col("least") <= limit**2)
         bound = near.groupBy("set", "id").agg(F.min("most").alias("most")).withColumn("nth", F.row_number().over(Window.partitionBy("set").orderBy("most", "id")))
         bound = bound.where(F.col("nth") == k).select("set", F.col("most").alias("bound"))
         close = near.join(bound, "set", "left").where(F.col("bound").isNull() | (F.col("least") <= F.col("bound") * (1 + 1e-9)))
