@@ -30,7 +30,7 @@ class Populations:
             F.min("first_id").alias("population"), F.first("crop_group").alias("crop_group"), F.sum("many").alias("n_occurrences"), F.max("last_seen").alias("last_seen")
         )
         self.whole = written(self.spark, whole, "populations")
-        self.cells = written(self.spark, linked.join(self.whole.select("grp", "root", F.col("population").alias("set")), ["grp", "root"]).drop("root"), "population-cells")
+        self.cells = written(self.spark, linked.join(self.whole.select("root", F.col("population").alias("set")), "root").drop("root"), "population-cells")
         located = compiled.where(in_range("longitude", "latitude")).select(F.col("species").alias("grp"), F.col("acc_id").alias("id"), "garden", *[c.alias(a) for a, c in in_space("longitude", "latitude").items()])
         self.accessions = written(self.spark, located.join(self.whole.select("grp").distinct(), "grp", "left_semi"), "population-accessions")
 
@@ -40,7 +40,7 @@ class Populations:
         side = limit + limit
         wide = F.struct(*[F.floor(F.col("one")[a] / side).alias(a) for a in AXES])
         own = F.struct(*[F.floor(F.col(a) / side).alias(a) for a in AXES])
-        near = self.accessions.withColumn("wide", F.explode(around(own))).join(self.cells.withColumn("wide", wide), ["grp", "wide"]).where(least_gap("{}", "{}") <= limit**2)
+        near = self.accessions.withColumn("wide", F.explode(around(own))).hint("merge").join(self.cells.withColumn("wide", wide), ["grp", "wide"]).where(least_gap("{}", "{}") <= limit**2)
         left = near.select(F.struct("set", "id").alias("link"), "grp", "cell", *AXES)
         held = reaching(left, self.points, limit, limit / 2).groupBy(F.col("link.set").alias("population")).agg(F.count("*").alias("n_accessions"))
         rows = self.whole.join(held, "population", "left").withColumn("n_accessions", F.coalesce("n_accessions", F.lit(0)).cast("bigint"))
