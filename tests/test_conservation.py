@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from wildrange.functions.geometry import centroid, parse_geojson
 from wildrange.operators.proximity import EARTH_KM
@@ -87,3 +88,13 @@ def test_scores_match_comparing_all_rows(spark):
         assert r["score"] == pytest.approx(100 * sum(shares) / 3, abs=6e-5)
     assert found["Aus bus"]["score"] == 0 and found["Aus bus"]["priority"] == "high"
     assert found["Aus cus"]["geographic"] > 0
+
+
+def test_records_are_read_once(spark, scratch):
+    spark.createDataFrame([(1, "Aus bus", 10.0, 50.0), (2, "Aus bus", 20.0, 50.0)], POINT).write.parquet(scratch + "/records")
+    accessions = spark.createDataFrame([("Aus bus", None, 10.3, 50.0)], "species string, country string, longitude double, latitude double")
+    native = spark.createDataFrame([("Aus bus", "ecoregion", "North")], "species string, region_level string, region string")
+    checklist = spark.createDataFrame([("Aus bus", "Cereals")], "species string, crop_group string")
+    score = conservation_score(spark.read.parquet(scratch + "/records"), native, accessions, accessions.withColumn("eco_name", F.lit("North")), checklist)
+    assert not [f for f in score.inputFiles() if "/records/" in f]
+    assert [r["geographic"] for r in score.collect()] == [0.5]

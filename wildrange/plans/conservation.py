@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wildrange.operators.proximity import around, chord, cube, in_range, in_space, reaching
 from wildrange.plans.gaps import domestic
+from wildrange.sinks import written
 
 
 def _share(part: str, whole: str) -> Column:
@@ -18,9 +19,11 @@ def cells_near_accessions(cells: DataFrame, accessions: DataFrame, km: float) ->
     """The ``species, cx, cy`` of ``cells`` whose centre is at most ``km`` from an accession of that species."""
     limit = chord(km)
     centres = cells.withColumns({"lon": (F.col("cx") + 0.5) / 10, "lat": (F.col("cy") + 0.5) / 10}).withColumns(in_space("lon", "lat"))
-    left = centres.select(F.struct("species", "cx", "cy").alias("link"), F.col("species").alias("grp"), F.explode(around(cube(limit))).alias("cell"), "x", "y", "z")
     located = accessions.where(in_range("longitude", "latitude")).select("species", "longitude", "latitude").distinct().withColumns(in_space("longitude", "latitude"))
     points = located.select(F.col("species").alias("grp"), cube(limit).alias("cell"), "x", "y", "z")
+    # The cubes around accessions are written out, not those around each of the many more cells.
+    places = points.select("grp", "cell").distinct().withColumn("own", F.explode(around(F.col("cell"))))
+    left = centres.withColumns({"grp": F.col("species"), "own": cube(limit)}).join(places.hint("merge"), ["grp", "own"]).select(F.struct("species", "cx", "cy").alias("link"), "grp", "cell", "x", "y", "z")
     # An accession may lie in reach by way of several cubes.
     return reaching(left, points, limit, limit).select("link.*").distinct()
 
@@ -38,6 +41,7 @@ def conservation_score(filtered: DataFrame, native: DataFrame, accessions: DataF
     own, own_geo = domestic(accessions), domestic(accessions_geo)
     records = filtered.join(checklist.select("species"), "species", "left_semi").where(in_range("decimal_longitude", "decimal_latitude"))
     by_cell = records.groupBy("species", F.floor(F.col("decimal_longitude") * 10).alias("cx"), F.floor(F.col("decimal_latitude") * 10).alias("cy")).agg(F.count("*").alias("n"))
+    by_cell = written(filtered.sparkSession, by_cell, "conservation-cells")
     near = cells_near_accessions(by_cell.select("species", "cx", "cy"), own, buffer_km)
     wild = by_cell.groupBy("species").agg(F.sum("n").alias("n_records"), F.count("*").alias("n_cells"))
     ecoregions = native.where((F.col("region_level") == "ecoregion") & F.col("region").isNotNull()).select("species", "region").distinct()
