@@ -8,6 +8,7 @@ import pytest
 
 from wildrange.plans.accessions import ACCESSION_COLUMNS
 from wildrange.streaming.refresh import GapState
+from wildrange.streaming.streams import coverage_stream, landed
 
 OCCURRENCES = (
     "gbif_id bigint, download_key string, taxon_key bigint, scientific_name string, species string, basis_of_record string, country_code string, "
@@ -38,6 +39,21 @@ def accessions(spark):
     return spark.range(1).selectExpr(*[f"{values.get(c, 'CAST(NULL AS string)')} AS {c}" for c in ACCESSION_COLUMNS])
 
 
+def test_a_batch_refreshes_coverage_once(spark, state, scratch, monkeypatch):
+    records, sheets = versions(spark, (1, "a", 1, "Aus bus", "CA"), (2, "a", 1, "Aus cus", "CA")), accessions(spark)
+    records.coalesce(1).write.parquet(f"{scratch}/occurrences")
+    sheets.coalesce(1).write.parquet(f"{scratch}/accessions")
+    state.initialise()
+    calls, rebuild = [], GapState._rebuild
+    monkeypatch.setattr(GapState, "_rebuild", lambda self, *args: calls.append(1) or rebuild(self, *args))
+    streams = [landed(spark, f"{scratch}/{name}", df.schema) for name, df in (("occurrences", records), ("accessions", sheets))]
+    got = coverage_stream(state, *streams, f"{scratch}/checkpoint")
+    assert len(calls) == 1
+    want = {("Aus bus", 1, 1, 1), ("Aus cus", 1, 0, 0)}
+    for figures in (got, state.coverage("ecoregion")):
+        assert {tuple(r) for r in figures.select("species", "native_regions", "covered_regions", "total_accessions").collect()} == want
+
+
 def test_state_tables_are_listed_without_a_job(spark, state):
     state.initialise()
     limit = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold"))
