@@ -8,7 +8,7 @@ import pytest
 
 from wildrange.plans.accessions import ACCESSION_COLUMNS
 from wildrange.streaming.refresh import GapState
-from wildrange.streaming.streams import coverage_stream, landed
+from wildrange.streaming.streams import coverage_stream, landed, occurrence_load_counts_stream
 
 OCCURRENCES = (
     "gbif_id bigint, download_key string, taxon_key bigint, scientific_name string, species string, basis_of_record string, country_code string, "
@@ -60,3 +60,13 @@ def test_state_tables_are_listed_without_a_job(spark, state):
     assert state.buckets <= limit
     for folder, below, _ in os.walk(state.path):
         assert len(below) <= limit, folder
+
+
+def test_load_counts_keep_no_streaming_state(spark, scratch):
+    for i, rows in enumerate(([(1, "a", 1, "x", "CA"), (1, "b", 1, "x", "CA")], [(1, "a", 1, "x", "CA"), (2, "b", None, "x", "CA")])):
+        versions(spark, *rows).coalesce(1).write.parquet(f"{scratch}/landing/load-{i}")
+    stream = landed(spark, f"{scratch}/landing/load-*", spark.createDataFrame([], OCCURRENCES).schema)
+    for _ in range(2):
+        got = occurrence_load_counts_stream(spark, stream, f"{scratch}/counts", f"{scratch}/checkpoint")
+        assert [tuple(r)[1:] for r in got.collect()] == [("OBSERVATION", 3, 1)]
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
