@@ -9,6 +9,7 @@ import pytest
 from wildrange.plans.accessions import ACCESSION_COLUMNS
 from wildrange.streaming.refresh import GapState
 from wildrange.streaming.streams import coverage_stream, landed, occurrence_load_counts_stream
+from wildrange.streaming.upsert import OccurrenceStore
 
 OCCURRENCES = (
     "gbif_id bigint, download_key string, taxon_key bigint, scientific_name string, species string, basis_of_record string, country_code string, "
@@ -70,3 +71,11 @@ def test_load_counts_keep_no_streaming_state(spark, scratch):
         got = occurrence_load_counts_stream(spark, stream, f"{scratch}/counts", f"{scratch}/checkpoint")
         assert [tuple(r)[1:] for r in got.collect()] == [("OBSERVATION", 3, 1)]
     assert not os.path.exists(f"{scratch}/checkpoint/state")
+
+
+def test_a_load_is_not_sorted_to_be_stored(spark, scratch):
+    store = OccurrenceStore(spark, scratch)
+    for load in ("a b/c", "a b/c", None):
+        store.apply(versions(spark, (1, "a", 1, "x", "CA")), load)
+    assert store.versions().count() == 2 and store.read().count() == 1
+    assert len([d for d in os.listdir(store.table) if d.startswith("load=") and os.path.exists(f"{store.table}/{d}/_SUCCESS")]) == 3

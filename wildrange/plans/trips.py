@@ -17,7 +17,7 @@ def collecting_trips(current: DataFrame, gap_days: float = 3) -> DataFrame:
     Records without an event time, without a position on the globe or with a
     geospatial issue take no part. Records in one time slot of the gap's length
     are always of one trip, so they are summed before places are ordered in time:
-    a place has at most one row per slot there, however many records it holds.
+    a place has at most one row per slot and species there, however many records it holds.
     """
     gap = int(gap_days * DAY_MICROS)
     lon, lat = "decimal_longitude", "decimal_latitude"
@@ -30,13 +30,13 @@ def collecting_trips(current: DataFrame, gap_days: float = 3) -> DataFrame:
         "species",
     ).agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("n"))
 
-    in_time = Window.partitionBy(*PLACE).orderBy("slot")
-    bounds = slots.groupBy(*PLACE, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    new = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
-    started = bounds.withColumn("start", F.when(new, F.col("first")))
-    trips = started.withColumn("start", F.last("start", ignorenulls=True).over(in_time)).select(*PLACE, "slot", "start")
+    # A row starts a trip if all rows before it ended longer ago than the gap. Places stay together from here on, so nothing more is shuffled.
+    in_time = Window.partitionBy(*PLACE).orderBy("first")
+    before = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    started = slots.withColumn("start", F.when(F.coalesce(F.col("first") - before > gap, F.lit(True)), F.col("first")))
+    trips = started.withColumn("start", F.last("start", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
 
-    whole = slots.join(trips, [*PLACE, "slot"]).groupBy(*PLACE, "start", "species").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+    whole = trips.groupBy(*PLACE, "start", "species").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
     return whole.groupBy(*PLACE, "start").agg(F.max("last").alias("last"), F.sum("n").alias("n_records"), F.count("species").alias("n_species")).select(
         *PLACE, F.timestamp_micros("start").alias("trip_start"), F.timestamp_micros("last").alias("trip_end"), "n_records", "n_species"
     )
