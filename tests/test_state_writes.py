@@ -7,6 +7,7 @@ import os
 import pytest
 
 from wildrange.plans.accessions import ACCESSION_COLUMNS
+from wildrange.plans.occurrences import current_filtered, occurrence_current, occurrence_filter
 from wildrange.streaming.refresh import GapState
 from wildrange.streaming.streams import coverage_stream, landed, occurrence_load_counts_stream
 from wildrange.streaming.upsert import OccurrenceStore
@@ -73,6 +74,18 @@ def test_load_counts_keep_no_streaming_state(spark, scratch):
     assert not os.path.exists(f"{scratch}/checkpoint/state")
 
 
+def test_rejected_versions_still_replace_accepted_ones(spark):
+    rows = versions(spark, (1, "a", 1, "x", "CA"), (1, "b", 1, "x", "US"), (2, "a", 1, "x", "US"), (2, "b", 1, "y", "CA"), (3, "a", 9, "x", "CA"), (4, "a", None, "x", "CA"))
+    keys = spark.sql("SELECT 1L AS taxon_key")
+    slim = current_filtered(rows, keys)
+    assert slim.columns == occurrence_filter(occurrence_current(rows), keys).columns
+    assert slim.collect() == occurrence_filter(occurrence_current(rows), keys).collect()
+    assert [r["gbif_id"] for r in slim.collect()] == [2]
+    plan = slim.select("gbif_id", "species")._jdf.queryExecution().executedPlan().toString()
+    shuffled = next(line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line)
+    assert "country_code" not in shuffled
+
+
 def test_a_load_is_not_sorted_to_be_stored(spark, scratch):
     store = OccurrenceStore(spark, scratch)
     for load in ("a b/c", "a b/c", None):
