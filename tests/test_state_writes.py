@@ -9,7 +9,7 @@ import pytest
 from wildrange.plans.accessions import ACCESSION_COLUMNS
 from wildrange.plans.occurrences import current_filtered, occurrence_current, occurrence_filter
 from wildrange.streaming.refresh import GapState
-from wildrange.streaming.streams import coverage_stream, landed, occurrence_load_counts_stream
+from wildrange.streaming.streams import coverage_stream, landed, native_range_stream, occurrence_load_counts_stream
 from wildrange.streaming.upsert import OccurrenceStore
 
 OCCURRENCES = (
@@ -56,6 +56,25 @@ def test_a_batch_refreshes_coverage_once(spark, state, scratch, monkeypatch):
         assert {tuple(r) for r in figures.select("species", "native_regions", "covered_regions", "total_accessions").collect()} == want
 
 
+def test_the_first_load_also_writes_the_placeholders(spark, state, scratch, monkeypatch):
+    versions(spark, (1, "a", 1, "Aus bus", "CA")).coalesce(1).write.parquet(f"{scratch}/occurrences")
+    calls, rebuild = [], GapState._rebuild
+    monkeypatch.setattr(GapState, "_rebuild", lambda self, *args: calls.append(1) or rebuild(self, *args))
+    stream = landed(spark, f"{scratch}/occurrences", spark.createDataFrame([], OCCURRENCES).schema)
+    got = native_range_stream(state, stream, f"{scratch}/checkpoint")
+    assert len(calls) == 1
+    assert {tuple(r) for r in got.select("species", "region").collect()} == {("Aus bus", "One province"), ("Aus bus", "One ecoregion"), ("Aus cus", None)}
+    assert {tuple(r) for r in state.gap_table("province").select("species", "province").collect()} == {("Aus bus", "One province"), ("Aus cus", None)}
+
+
+def test_a_record_that_changes_species_leaves_the_old_range(spark, state):
+    state.apply_occurrences(versions(spark, (1, "a", 1, "Aus bus", "CA")), "0")
+    for load_id in ("1", "1"):
+        state.apply_occurrences(versions(spark, (1, "b", 1, "Aus cus", "CA")), load_id)
+        assert {r["species"] for r in state.pairs().collect()} == {"Aus cus"}
+        assert {r["species"] for r in state.coverage().collect()} == {"Aus cus"}
+
+
 def test_state_tables_are_listed_without_a_job(spark, state):
     state.initialise()
     limit = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold"))
