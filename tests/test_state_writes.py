@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from wildrange.plans import geocode
 from wildrange.plans.accessions import ACCESSION_COLUMNS
 from wildrange.plans.occurrences import current_filtered, occurrence_current, occurrence_filter
 from wildrange.streaming.refresh import GapState
@@ -75,6 +76,17 @@ def test_a_record_that_changes_species_leaves_the_old_range(spark, state):
         assert {r["species"] for r in state.coverage().collect()} == {"Aus cus"}
 
 
+def test_a_load_looks_up_only_its_own_points(spark, state, monkeypatch):
+    seen, look_up = [], geocode.geocode_points
+    monkeypatch.setattr(geocode, "geocode_points", lambda points, *args, **named: seen.append(points) or look_up(points, *args, **named))
+    loads = [(1, "a", 1, "Aus bus", "CA"), (2, "a", 1, "Aus cus", "CA"), (1, "b", 9, "Aus bus", "CA")]
+    for load_id, row in enumerate(loads):
+        state.apply_occurrences(versions(spark, row), str(load_id))
+    assert [[r["gbif_id"] for r in points.collect()] for points in seen if "gbif_id" in points.columns] == [[1], [2], [1]]
+    # The last version of record 1 has a taxon key that is not wanted, so the species has no range left.
+    assert {r["species"] for r in state.pairs().collect()} == {"Aus cus"}
+
+
 def test_state_tables_are_listed_without_a_job(spark, state):
     state.initialise()
     limit = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold"))
